@@ -19,8 +19,12 @@ DOTTED_FORM = r"^(\d{2})\.(\d{2})\.(\d{4}) (\d{2}:\d{2}:\d{2})(\.\d{3})?( [+-]\d
 # Day first with slashes: dd/MM/yyyy HH:mm with optional :ss; always UTC.
 SLASHED_FORM = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}:\d{2})(:\d{2})?$"
 
-# The canonical text every accepted form is rewritten to before one strict parse.
-_CANONICAL_PATTERN = "yyyy-MM-dd HH:mm:ss[.SSS]XXX"
+# Strict patterns, one per form; each applies only after its regular expression
+# matched, which pins digit counts and the case of T and Z. Text without a zone
+# is read in the session zone, which the jobs pin to UTC.
+_ISO_PATTERNS = ("yyyy-MM-dd HH:mm:ss[XXX]", "yyyy-MM-dd'T'HH:mm:ss[XXX]")
+_DOTTED_PATTERN = "dd.MM.yyyy HH:mm:ss[.SSS][ XXX]"
+_SLASHED_PATTERN = "dd/MM/yyyy HH:mm[:ss]"
 
 
 def strip_ws(text: Column) -> Column:
@@ -28,58 +32,44 @@ def strip_ws(text: Column) -> Column:
     return F.regexp_replace(text, r"^\s+|\s+$", "")
 
 
-def _group(text: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(text, pattern, idx)
-
-
-def _zone(offset: Column) -> Column:
-    """'' or 'Z' mean UTC; otherwise keep the +-HH:MM offset."""
-    return F.when((offset == "") | (offset == "Z"), F.lit("+00:00")).otherwise(offset)
-
+def parse_stripped(s: Column) -> Column:
+    """Parse stripped time text in one of the accepted forms to a timestamp; null
+    otherwise. The strict parser rejects impossible dates and times (31.02, 24:00);
+    offsets are applied, so ``12:15+02:00`` is 10:15 UTC; seconds and milliseconds
+    are kept."""
+    def attempt(pattern: str) -> Column:
+        return F.try_to_timestamp(s, F.lit(pattern))
 
-def canonical_time_text(stripped: Column) -> Column:
-    """Rewrite an accepted form to ``yyyy-MM-dd HH:mm:ss[.SSS]+HH:MM``; null otherwise."""
-    iso = F.concat(
-        _group(stripped, ISO_FORM, 1), F.lit(" "), _group(stripped, ISO_FORM, 2),
-        _zone(_group(stripped, ISO_FORM, 3)),
-    )
-    dotted = F.concat(
-        _group(stripped, DOTTED_FORM, 3), F.lit("-"), _group(stripped, DOTTED_FORM, 2), F.lit("-"),
-        _group(stripped, DOTTED_FORM, 1), F.lit(" "), _group(stripped, DOTTED_FORM, 4),
-        _group(stripped, DOTTED_FORM, 5), _zone(F.trim(_group(stripped, DOTTED_FORM, 6))),
-    )
-    slash_seconds = _group(stripped, SLASHED_FORM, 5)
-    slashed = F.concat(
-        _group(stripped, SLASHED_FORM, 3), F.lit("-"), _group(stripped, SLASHED_FORM, 2), F.lit("-"),
-        _group(stripped, SLASHED_FORM, 1), F.lit(" "), _group(stripped, SLASHED_FORM, 4),
-        F.when(slash_seconds == "", F.lit(":00")).otherwise(slash_seconds), F.lit("+00:00"),
-    )
     return (
-        F.when(stripped.rlike(ISO_FORM), iso)
-        .when(stripped.rlike(DOTTED_FORM), dotted)
-        .when(stripped.rlike(SLASHED_FORM), slashed)
+        F.when(s.rlike(ISO_FORM), F.coalesce(*[attempt(p) for p in _ISO_PATTERNS]))
+        .when(s.rlike(DOTTED_FORM), attempt(_DOTTED_PATTERN))
+        .when(s.rlike(SLASHED_FORM), attempt(_SLASHED_PATTERN))
     )
 
 
 def parse_utc(text: Column) -> Column:
-    """Parse landed time text to a UTC timestamp; null when empty or unreadable.
-
-    The strict parser rejects impossible calendar dates and times (31.02, 24:00).
-    Offsets are applied, so ``12:15+02:00`` is 10:15 UTC; text without a zone is UTC.
-    Seconds and milliseconds are kept.
-    """
-    return F.try_to_timestamp(canonical_time_text(strip_ws(text)), F.lit(_CANONICAL_PATTERN))
+    """Parse landed time text (surrounding white space allowed) to a UTC timestamp."""
+    return parse_stripped(strip_ws(text))
 
 
-def parse_status(text: Column, ts: Column) -> Column:
+def stripped_status(text: Column, stripped: Column, ts: Column) -> Column:
     """'empty' for null or blank text, 'ok' when ``ts`` parsed, else 'bad'."""
     return (
-        F.when(text.isNull() | (strip_ws(text) == ""), F.lit("empty"))
+        F.when(text.isNull() | (stripped == ""), F.lit("empty"))
         .when(ts.isNotNull(), F.lit("ok"))
         .otherwise(F.lit("bad"))
     )
 
 
+def parse_status(text: Column, ts: Column) -> Column:
+    """'empty' for null or blank text, 'ok' when ``ts`` parsed, else 'bad'."""
+    return stripped_status(text, strip_ws(text), ts)
+
+
+def _group(text: Column, pattern: str, idx: int) -> Column:
+    return F.regexp_extract(text, pattern, idx)
+
+
 def time_form(text: Column, status: Column) -> Column:
     """The written form of a time text: iso, iso_z, iso_offset, day_first,
     day_first_offset, slash, empty or bad (bad also covers impossible dates)."""

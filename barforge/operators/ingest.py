@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barforge.functions.times import day_index, micros, nan_to_null, parse_status, parse_utc
+from barforge.functions.times import day_index, micros, nan_to_null, parse_stripped, strip_ws, stripped_status
 from barforge.schema import SERIES, VALUES
 
 LINE_KEY = ("file_id", "line_no")
@@ -22,9 +22,13 @@ def distinct_lines(bar_extracts: DataFrame) -> DataFrame:
 
 
 def with_parsed_time(lines: DataFrame) -> DataFrame:
-    """Append ``ts`` (UTC timestamp or null) and ``status`` (ok, empty, bad)."""
-    return lines.withColumn("ts", parse_utc(F.col("time_text"))).withColumn(
-        "status", parse_status(F.col("time_text"), F.col("ts"))
+    """Append ``ts`` (UTC timestamp or null) and ``status`` (ok, empty, bad).
+    The stripped text is computed once and shared by both."""
+    stripped = lines.withColumn("_stripped", strip_ws(F.col("time_text")))
+    return (
+        stripped.withColumn("ts", parse_stripped(F.col("_stripped")))
+        .withColumn("status", stripped_status(F.col("time_text"), F.col("_stripped"), F.col("ts")))
+        .drop("_stripped")
     )
 
 

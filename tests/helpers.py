@@ -33,6 +33,10 @@ def _normalise(pdf: pd.DataFrame) -> pd.DataFrame:
             out[c] = s.dt.tz_convert("UTC").dt.tz_localize(None)
         elif s.dtype == object and len(s.dropna()) and hasattr(s.dropna().iloc[0], "tzinfo"):
             out[c] = pd.to_datetime(s, utc=True).dt.tz_localize(None)
+    for c in out.columns:
+        s = out[c]
+        if s.dtype == object and len(s.dropna()) and type(s.dropna().iloc[0]).__name__ == "date":
+            out[c] = pd.to_datetime(s)
     for c in out.columns:
         if pd.api.types.is_datetime64_any_dtype(out[c]):
             out[c] = out[c].astype("datetime64[us]")
