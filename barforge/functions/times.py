@@ -19,31 +19,34 @@ DOTTED_FORM = r"^(\d{2})\.(\d{2})\.(\d{4}) (\d{2}:\d{2}:\d{2})(\.\d{3})?( [+-]\d
 # Day first with slashes: dd/MM/yyyy HH:mm with optional :ss; always UTC.
 SLASHED_FORM = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}:\d{2})(:\d{2})?$"
 
-# Strict patterns, one per form; each applies only after its regular expression
-# matched, which pins digit counts and the case of T and Z. Text without a zone
-# is read in the session zone, which the jobs pin to UTC.
-_ISO_PATTERNS = ("yyyy-MM-dd HH:mm:ss[XXX]", "yyyy-MM-dd'T'HH:mm:ss[XXX]")
-_DOTTED_PATTERN = "dd.MM.yyyy HH:mm:ss[.SSS][ XXX]"
-_SLASHED_PATTERN = "dd/MM/yyyy HH:mm[:ss]"
+# Day-first forms rewritten to ISO order (the offset loses its leading space).
+_DOTTED_TO_ISO = (r"^(\d{2})\.(\d{2})\.(\d{4}) (\d{2}:\d{2}:\d{2})(\.\d{3})?(?: ([+-]\d{2}:\d{2}))?$", "$3-$2-$1 $4$5$6")
+_SLASHED_TO_ISO = (SLASHED_FORM, "$3-$2-$1 $4$5")
+
+# White space removed around a time text (the characters of Java's \s).
+_WHITE_SPACE = " \t\n\r\f\u000b"
 
 
 def strip_ws(text: Column) -> Column:
     """Remove leading and trailing white space (tabs and line breaks included)."""
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    return F.btrim(text, F.lit(_WHITE_SPACE))
 
 
 def parse_stripped(s: Column) -> Column:
     """Parse stripped time text in one of the accepted forms to a timestamp; null
-    otherwise. The strict parser rejects impossible dates and times (31.02, 24:00);
-    offsets are applied, so ``12:15+02:00`` is 10:15 UTC; seconds and milliseconds
-    are kept."""
-    def attempt(pattern: str) -> Column:
-        return F.try_to_timestamp(s, F.lit(pattern))
-
+    otherwise.
+
+    Each form is recognised by its regular expression, which pins digit counts and
+    the case of T and Z; day-first text is reordered to ISO; then Spark's native
+    string-to-timestamp cast does the parse. The cast rejects impossible dates and
+    times (31.02, 24:00), applies offsets (``12:15+02:00`` is 10:15 UTC) and keeps
+    seconds and milliseconds. Text without a zone is read in the session zone,
+    which the jobs pin to UTC.
+    """
     return (
-        F.when(s.rlike(ISO_FORM), F.coalesce(*[attempt(p) for p in _ISO_PATTERNS]))
-        .when(s.rlike(DOTTED_FORM), attempt(_DOTTED_PATTERN))
-        .when(s.rlike(SLASHED_FORM), attempt(_SLASHED_PATTERN))
+        F.when(s.rlike(ISO_FORM), s.try_cast("timestamp"))
+        .when(s.rlike(DOTTED_FORM), F.regexp_replace(s, *_DOTTED_TO_ISO).try_cast("timestamp"))
+        .when(s.rlike(SLASHED_FORM), F.regexp_replace(s, *_SLASHED_TO_ISO).try_cast("timestamp"))
     )
 
 

@@ -33,6 +33,7 @@ from barforge.functions.times import (
     iso_utc,
 )
 from barforge.operators.clean import CLEAN_BARS_SQL
+from barforge.session import fresh_folder
 from barforge.schema import DAY_US, MINUTE_US, SERIES, VALUES
 
 KEYS = list(SERIES)
@@ -40,6 +41,22 @@ CHUNK = [*KEYS, "day"]
 FILLS = ("forward", "none", "prior_close")
 
 
+def materialise(bars: DataFrame) -> DataFrame:
+    """Clean bars written once as a Parquet table below the shared checkpoint folder
+    (``spark.checkpoint.dir``) and read back.
+
+    The grid steps read the bars several times (bounds, on-grid join, the chunk
+    windows and their summary). Writing them once replaces repeated parsing and
+    de-duplication of the raw lines by vectorised reads of the stored bars, and
+    cuts the lineage, so a lost executor costs a re-read, not a recomputation
+    from the raw lines.
+    """
+    spark = bars.sparkSession
+    path = fresh_folder(spark, "clean_bars")
+    bars.write.parquet(path)
+    return spark.read.schema(bars.schema).parquet(path)
+
+
 def series_bounds(bars: DataFrame) -> DataFrame:
     """Per (series, day) chunk: the series' first bar ``t0`` and last bar ``t1``
     (epoch microseconds), and the last grid point ``tl``.

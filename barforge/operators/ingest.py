@@ -23,13 +23,16 @@ def distinct_lines(bar_extracts: DataFrame) -> DataFrame:
 
 def with_parsed_time(lines: DataFrame) -> DataFrame:
     """Append ``ts`` (UTC timestamp or null) and ``status`` (ok, empty, bad).
-    The stripped text is computed once and shared by both."""
-    stripped = lines.withColumn("_stripped", strip_ws(F.col("time_text")))
-    return (
-        stripped.withColumn("ts", parse_stripped(F.col("_stripped")))
-        .withColumn("status", stripped_status(F.col("time_text"), F.col("_stripped"), F.col("ts")))
-        .drop("_stripped")
-    )
+
+    The parse is the costliest per-line step. Its results come out of a generator
+    (``inline`` of a one-element array), so Catalyst cannot copy the parse into
+    filters on ``ts`` or ``status`` pushed towards the scan: every line is parsed
+    exactly once, after any redistribution of the input.
+    """
+    s = strip_ws(F.col("time_text"))
+    parsed = parse_stripped(s)
+    both = F.struct(parsed.alias("ts"), stripped_status(F.col("time_text"), s, parsed).alias("status"))
+    return lines.select("*", F.inline(F.array(both)))
 
 
 def parse_bar_times(bar_extracts: DataFrame) -> DataFrame:

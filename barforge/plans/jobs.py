@@ -17,10 +17,15 @@ from barforge.sources.tables import Landing, load_landing
 from barforge.streaming import build as streaming
 
 
-def _bars(land: Landing) -> DataFrame:
+def _clean(land: Landing) -> DataFrame:
     return clean.keyed_clean_bars(land.bar_extracts, land.extract_files)
 
 
+def _bars(land: Landing) -> DataFrame:
+    """Clean bars materialised once for the grid steps that read them repeatedly."""
+    return grid.materialise(_clean(land))
+
+
 def parse_bar_times(spark: SparkSession, folder: str) -> DataFrame:
     """Each landed line's time text as UTC, classed ok, empty or bad."""
     return ingest.parse_bar_times(load_landing(spark, folder).bar_extracts)
@@ -82,7 +87,7 @@ def missing_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def time_bounds(spark: SparkSession, folder: str) -> DataFrame:
     """Earliest and latest clean bar time per series."""
-    return quality.time_bounds(_bars(load_landing(spark, folder)))
+    return quality.time_bounds(_clean(load_landing(spark, folder)))
 
 
 def dataset_composition(spark: SparkSession, folder: str) -> DataFrame:
@@ -265,7 +270,7 @@ def resume_extraction(spark: SparkSession, folder: str) -> DataFrame:
 
 def year_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Calendar-year extraction ranges derived from the span of all clean bars."""
-    return segments.year_segments(_bars(load_landing(spark, folder)))
+    return segments.year_segments(_clean(load_landing(spark, folder)))
 
 
 def assign_segments(spark: SparkSession, folder: str) -> DataFrame:
@@ -329,7 +334,7 @@ def pair_coverage_approx(spark: SparkSession, folder: str) -> DataFrame:
 def publish_deliverables(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Write the four deliverables of every series and report what was written."""
     root = root or fresh_folder(spark, "publish")
-    return publish.publish_deliverables(spark, _bars(load_landing(spark, folder)), root)
+    return publish.publish_deliverables(spark, _clean(load_landing(spark, folder)), root)
 
 
 def check_artifacts(spark: SparkSession, folder: str) -> DataFrame:
@@ -337,7 +342,7 @@ def check_artifacts(spark: SparkSession, folder: str) -> DataFrame:
     root = fresh_folder(spark, "publish")
     land = load_landing(spark, folder)
     bars = _bars(land)
-    publish.publish_deliverables(spark, bars, root)
+    publish.publish_deliverables(spark, bars, root, materialised=True)
     series = quality.dataset_composition(bars).select(*SERIES)
     return publish.check_artifacts(spark, root, series)
 
@@ -345,7 +350,7 @@ def check_artifacts(spark: SparkSession, folder: str) -> DataFrame:
 def validate_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """Publish, then check every series' stored deliverables."""
     root = fresh_folder(spark, "publish")
-    report = publish.publish_deliverables(spark, _bars(load_landing(spark, folder)), root)
+    report = publish.publish_deliverables(spark, _clean(load_landing(spark, folder)), root)
     return publish.validate_dataset(spark, root, expected_missing=report.select(*SERIES, "missing_lines"))
 
 

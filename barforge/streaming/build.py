@@ -73,7 +73,7 @@ def stream_build_dataset(spark: SparkSession, lines: DataFrame, extract_files: D
         _write_batch(batch, line_store, batch_id)
         touched = batch.select(*KEYS).distinct()
         stored = session.read.schema(BAR_EXTRACTS).parquet(line_store).join(touched, KEYS, "left_semi")
-        bars = clean.keyed_clean_bars(stored, extract_files)
+        bars = grid.materialise(clean.keyed_clean_bars(stored, extract_files))
         store.write_dataset(grid.build_dataset(bars), sink)
 
     _run(lines, handle, f"{root}/_checkpoint")
