@@ -40,9 +40,10 @@ def clean_bars(bar_extracts: DataFrame, extract_files: DataFrame) -> DataFrame:
     return keyed_clean_bars(bar_extracts, extract_files).select(*CLEAN_COLUMNS)
 
 
-# What clean_bars returns, as DuckDB SQL: rank the readable lines of each
-# (series, ts) by landing time, file and line, and keep the first.
-CLEAN_BARS_SQL = f"""
+def clean_bars_sql(line_filter: str = "TRUE", bar_filter: str = "TRUE") -> str:
+    """DuckDB SQL of clean bars over the readable lines that pass ``line_filter``
+    (which may use ``landed_at``), keeping bars that pass ``bar_filter`` (on ``ts``)."""
+    return f"""
 WITH parsed AS ({PARSE_BAR_TIMES_SQL}),
 lines AS (
   SELECT DISTINCT ON (file_id, line_no) * FROM bar_extracts
@@ -56,11 +57,17 @@ lines AS (
          f.landed_at
   FROM lines l JOIN parsed p USING (file_id, line_no)
   LEFT JOIN extract_files f ON f.file_id = l.file_id
-  WHERE p.status = 'ok'
+  WHERE p.status = 'ok' AND ({line_filter})
 ), ranked AS (
   SELECT *, row_number() OVER (PARTITION BY source, pair, side, ts
                                ORDER BY landed_at DESC NULLS LAST, file_id DESC, line_no DESC) AS rn
   FROM ok
 )
-SELECT source, pair, side, ts, open, high, low, close, volume, file_id, line_no FROM ranked WHERE rn = 1
+SELECT source, pair, side, ts, open, high, low, close, volume, file_id, line_no FROM ranked
+WHERE rn = 1 AND ({bar_filter})
 """
+
+
+# What clean_bars returns, as DuckDB SQL: rank the readable lines of each
+# (series, ts) by landing time, file and line, and keep the first.
+CLEAN_BARS_SQL = clean_bars_sql()

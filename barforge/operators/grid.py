@@ -194,10 +194,12 @@ def build_dataset(bars: DataFrame, fill: str = "forward", weekdays_only: bool =
     return pts.select(*KEYS, iso_utc(F.col("ts")).alias("timestamp"), *VALUES, "missing_bar")
 
 
-# What aligned_bars returns, as DuckDB SQL: a materialised grid per series,
-# left-joined to the clean bars (the brute-force shape the Spark plan avoids).
-ALIGNED_BARS_SQL = f"""
-WITH clean AS ({CLEAN_BARS_SQL}),
+def aligned_bars_sql(clean_sql: str = CLEAN_BARS_SQL) -> str:
+    """DuckDB SQL of the aligned grid over the clean bars of ``clean_sql``: a
+    materialised grid per series, left-joined to the bars (the brute-force shape
+    the Spark plan avoids)."""
+    return f"""
+WITH clean AS ({clean_sql}),
 b AS (SELECT *, epoch_us(ts) AS t FROM clean),
 bounds AS (SELECT source, pair, side, min(t) AS t0, max(t) AS t1 FROM b GROUP BY ALL),
 grid AS (
@@ -208,8 +210,10 @@ SELECT g.source, g.pair, g.side, make_timestamptz(g.t) AS ts,
 FROM grid g LEFT JOIN b USING (source, pair, side, t)
 """
 
-_FILLED_SQL = f"""
-WITH aligned AS ({ALIGNED_BARS_SQL})
+
+def _filled_sql(clean_sql: str) -> str:
+    return f"""
+WITH aligned AS ({aligned_bars_sql(clean_sql)})
 SELECT source, pair, side, ts, missing_bar,
        open AS raw_open, high AS raw_high, low AS raw_low, close AS raw_close, volume AS raw_volume,
        last_value(open IGNORE NULLS) OVER w AS open, last_value(high IGNORE NULLS) OVER w AS high,
@@ -219,20 +223,29 @@ FROM aligned
 WINDOW w AS (PARTITION BY source, pair, side ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
 
+
 _WEEKDAY = "isodow(make_timestamp(epoch_us(ts))) <= 5"
 _TEXT_TS = "strftime(make_timestamp(epoch_us(ts)), '%Y-%m-%dT%H:%M:%SZ') AS \"timestamp\""
 
-# What build_dataset returns: forward fill per column, then the weekday filter.
-BUILD_DATASET_SQL = f"""
+
+def build_dataset_sql(clean_sql: str = CLEAN_BARS_SQL) -> str:
+    """DuckDB SQL of the delivered dataset: forward fill per column, then weekdays."""
+    return f"""
 SELECT source, pair, side, {_TEXT_TS}, open, high, low, close, volume, missing_bar
-FROM ({_FILLED_SQL}) WHERE {_WEEKDAY}
+FROM ({_filled_sql(clean_sql)}) WHERE {_WEEKDAY}
 """
 
+
+ALIGNED_BARS_SQL = aligned_bars_sql()
+
+# What build_dataset returns.
+BUILD_DATASET_SQL = build_dataset_sql()
+
 # The dataset without the fill: aligned values, weekdays only.
 BUILD_DATASET_NO_FILL_SQL = f"""
 SELECT source, pair, side, {_TEXT_TS}, raw_open AS open, raw_high AS high, raw_low AS low,
        raw_close AS close, raw_volume AS volume, missing_bar
-FROM ({_FILLED_SQL}) WHERE {_WEEKDAY}
+FROM ({_filled_sql(CLEAN_BARS_SQL)}) WHERE {_WEEKDAY}
 """
 
 # Flagged minutes become flat bars at the prior close with zero volume.
@@ -243,13 +256,13 @@ SELECT source, pair, side, {_TEXT_TS},
        CASE WHEN missing_bar THEN close ELSE low END AS low,
        close,
        CASE WHEN missing_bar THEN 0.0 ELSE volume END AS volume, missing_bar
-FROM ({_FILLED_SQL}) WHERE {_WEEKDAY}
+FROM ({_filled_sql(CLEAN_BARS_SQL)}) WHERE {_WEEKDAY}
 """
 
 # The filled dataset with Saturday and Sunday kept.
 BUILD_DATASET_WITH_WEEKENDS_SQL = f"""
 SELECT source, pair, side, {_TEXT_TS}, open, high, low, close, volume, missing_bar
-FROM ({_FILLED_SQL})
+FROM ({_filled_sql(CLEAN_BARS_SQL)})
 """
 
 # Every grid point of every series.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from barforge.functions.times import floor_div, from_micros, iso_utc, is_weekday_index, micros
 from barforge.operators.clean import CLEAN_BARS_SQL
-from barforge.operators.ingest import distinct_lines, with_parsed_time
+from barforge.operators.ingest import PARSE_BAR_TIMES_SQL, distinct_lines, with_parsed_time
 from barforge.operators.grid import ALIGNED_BARS_SQL, BUILD_DATASET_SQL, filled_points, on_grid
 from barforge.schema import DEFAULT_NOTE, HOUR_US, MINUTE_US, SERIES, VALUES
 
@@ -303,3 +303,43 @@ def stage_counts(bar_extracts: DataFrame, bars: DataFrame) -> DataFrame:
         out = out.join(part, KEYS, "left")
     stages = ("raw_rows", "ok_lines", "bars", "grid_rows", "delivered_rows")
     return out.select(*KEYS, *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in stages])
+
+# Rows per series at every stage.
+STAGE_COUNTS_SQL = f"""
+WITH raw AS (SELECT source, pair, side, count(*) AS raw_rows FROM bar_extracts GROUP BY ALL),
+ok AS (
+  SELECT l.source, l.pair, l.side, count(*) AS ok_lines
+  FROM (SELECT DISTINCT ON (file_id, line_no) * FROM bar_extracts) l
+  JOIN ({PARSE_BAR_TIMES_SQL}) p USING (file_id, line_no) WHERE p.status = 'ok' GROUP BY ALL
+), bars AS (SELECT source, pair, side, count(*) AS bars FROM ({CLEAN_BARS_SQL}) GROUP BY ALL),
+g AS (SELECT source, pair, side, expected AS grid_rows FROM ({GAP_SUMMARY_SQL})),
+d AS (SELECT source, pair, side, total_rows AS delivered_rows FROM ({DATASET_COMPOSITION_SQL}))
+SELECT r.source, r.pair, r.side, r.raw_rows, coalesce(ok_lines, 0) AS ok_lines, coalesce(bars, 0) AS bars,
+       coalesce(grid_rows, 0) AS grid_rows, coalesce(delivered_rows, 0) AS delivered_rows
+FROM raw r LEFT JOIN ok USING (source, pair, side) LEFT JOIN bars USING (source, pair, side)
+LEFT JOIN g USING (source, pair, side) LEFT JOIN d USING (source, pair, side)
+"""
+
+# The metadata record of each series as a JSON document.
+METADATA_JSON_SQL = f"""
+SELECT source, pair, side,
+       json_object('pair', pair, 'from', "from", 'to', "to", 'total_rows', total_rows,
+                   'missing_bars', missing_bars, 'source', source, 'note', note)::VARCHAR AS json
+FROM ({DATASET_METADATA_SQL})
+"""
+
+# The human-readable gap summary of each series.
+GAP_SUMMARY_TEXT_SQL = f"""
+SELECT source, pair, side,
+       pair || ' 1-minute ' || source || ' (UTC)' || chr(10) || chr(10) ||
+       'Coverage:' || chr(10) ||
+       '- From: ' || replace(replace("from", 'T', ' '), 'Z', '') || ' UTC' || chr(10) ||
+       '- To  : ' || replace(replace("to", 'T', ' '), 'Z', '') || ' UTC' || chr(10) || chr(10) ||
+       'Counts (Weekdays Only):' || chr(10) ||
+       '- Total rows in file: ' || total_rows::VARCHAR || chr(10) ||
+       '- Real bars: ' || (total_rows - missing_bars)::VARCHAR || chr(10) ||
+       '- Filled bars: ' || missing_bars::VARCHAR || chr(10) || chr(10) ||
+       'Notes:' || chr(10) || '- Weekends excluded.' || chr(10) ||
+       '- Missing weekday minutes forward-filled.' || chr(10) || chr(10) AS summary
+FROM ({DATASET_METADATA_SQL})
+"""

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barforge.operators.clean import CLEAN_BARS_SQL
 from barforge.schema import SERIES, VALUES
 
 KEYS = list(SERIES)
@@ -91,3 +92,35 @@ def extract_bars(
         majors = instruments.where(F.col("is_major")).select("pair")
         sel = sel.join(F.broadcast(majors), "pair", "left_semi")
     return sel.select(*KEYS, "ts", *VALUES)
+
+
+# What year_segments returns, as DuckDB SQL over the clean bars.
+YEAR_SEGMENTS_SQL = f"""
+WITH span AS (SELECT min(ts) AS lo, max(ts) AS hi FROM ({CLEAN_BARS_SQL})),
+y AS (SELECT lo, hi, unnest(range(year(lo)::BIGINT, year(hi)::BIGINT + 1)) AS yr FROM span WHERE lo IS NOT NULL),
+b AS (
+  SELECT greatest(make_timestamptz(yr, 1, 1, 0, 0, 0), date_trunc('day', lo)) AS start_ts,
+         least(make_timestamptz(yr, 12, 31, 23, 59, 0), date_trunc('day', hi) + INTERVAL 23 HOUR + INTERVAL 59 MINUTE) AS end_ts
+  FROM y
+)
+SELECT strftime(start_ts, '%Y-%m-%d') || '_' || strftime(end_ts, '%Y-%m-%d') AS segment, start_ts, end_ts FROM b
+"""
+
+# Each clean bar with the range holding it.
+ASSIGN_SEGMENTS_SQL = f"""
+SELECT c.source, c.pair, c.side, c.ts, r.segment
+FROM ({CLEAN_BARS_SQL}) c LEFT JOIN extract_ranges r ON c.ts >= r.start_ts AND c.ts < r.end_ts + INTERVAL 1 MINUTE
+"""
+
+# Bars per series and range, as the raw range files hold them.
+EXTRACT_SEGMENTS_SQL = f"""
+SELECT source, pair, side, segment, count(*) AS bars, min(ts) AS first_ts, max(ts) AS last_ts
+FROM ({ASSIGN_SEGMENTS_SQL}) WHERE segment IS NOT NULL GROUP BY ALL
+"""
+
+# The default request: major pairs, bid side, 2023-12-31 00:00 to 2024-01-01 23:59 UTC.
+EXTRACT_BARS_SQL = f"""
+SELECT source, pair, side, ts, open, high, low, close, volume FROM ({CLEAN_BARS_SQL})
+WHERE side = 'bid' AND pair IN (SELECT pair FROM instruments WHERE is_major)
+  AND ts >= TIMESTAMPTZ '2023-12-31 00:00:00+00' AND ts < TIMESTAMPTZ '2024-01-02 00:00:00+00'
+"""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from barforge.functions.times import on_minute
 from barforge.operators import clean, grid
-from barforge.operators.ingest import with_parsed_time
+from barforge.operators.ingest import PARSE_BAR_TIMES_SQL, with_parsed_time
 from barforge.schema import BAR_EXTRACTS, SERIES
 from barforge.sources import deliverables as store
 
@@ -110,3 +110,19 @@ def stream_hourly_completeness(spark: SparkSession, lines: DataFrame, extract_fi
         F.count(F.when(F.col("on_time"), F.lit(1))).alias("bars_on_time"),
         F.count(F.lit(1)).alias("bars_final"),
     )
+
+
+# What stream_hourly_completeness holds once every line has been processed.
+STREAM_HOURLY_COMPLETENESS_SQL = f"""
+WITH ok AS (
+  SELECT p.source, p.pair, p.side, p.ts, f.landed_at
+  FROM (SELECT l.*, q.ts, q.status FROM (SELECT DISTINCT ON (file_id, line_no) * FROM bar_extracts) l
+        JOIN ({PARSE_BAR_TIMES_SQL}) q USING (file_id, line_no)) p
+  LEFT JOIN extract_files f USING (file_id)
+  WHERE p.status = 'ok' AND epoch_us(p.ts) % 60000000 = 0
+)
+SELECT source, pair, side, date_trunc('hour', ts) AS hour,
+       count(DISTINCT ts) FILTER (WHERE landed_at <= date_trunc('hour', ts) + INTERVAL 3 HOUR) AS bars_on_time,
+       count(DISTINCT ts) AS bars_final
+FROM ok GROUP BY ALL
+"""
