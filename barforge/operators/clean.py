@@ -42,18 +42,22 @@ def clean_bars(bar_extracts: DataFrame, extract_files: DataFrame) -> DataFrame:
 
 def clean_bars_sql(line_filter: str = "TRUE", bar_filter: str = "TRUE") -> str:
     """DuckDB SQL of clean bars over the readable lines that pass ``line_filter``
-    (which may use ``landed_at``), keeping bars that pass ``bar_filter`` (on ``ts``)."""
+    (which may use ``landed_at``), keeping bars that pass ``bar_filter`` (on ``ts``).
+
+    NaN is recognised by its text form: DuckDB may fold ``isnan`` on a Parquet
+    column to false from the column statistics once a selective filter applies.
+    """
     return f"""
 WITH parsed AS ({PARSE_BAR_TIMES_SQL}),
 lines AS (
   SELECT DISTINCT ON (file_id, line_no) * FROM bar_extracts
 ), ok AS (
   SELECT l.file_id, l.line_no, l.source, l.pair, l.side, p.ts,
-         CASE WHEN isnan(l.open) THEN NULL ELSE l.open END AS open,
-         CASE WHEN isnan(l.high) THEN NULL ELSE l.high END AS high,
-         CASE WHEN isnan(l.low) THEN NULL ELSE l.low END AS low,
-         CASE WHEN isnan(l.close) THEN NULL ELSE l.close END AS close,
-         CASE WHEN isnan(l.volume) THEN NULL ELSE l.volume END AS volume,
+         CASE WHEN (lower(CAST(l.open AS VARCHAR)) IN ('nan', '-nan')) THEN NULL ELSE l.open END AS open,
+         CASE WHEN (lower(CAST(l.high AS VARCHAR)) IN ('nan', '-nan')) THEN NULL ELSE l.high END AS high,
+         CASE WHEN (lower(CAST(l.low AS VARCHAR)) IN ('nan', '-nan')) THEN NULL ELSE l.low END AS low,
+         CASE WHEN (lower(CAST(l.close AS VARCHAR)) IN ('nan', '-nan')) THEN NULL ELSE l.close END AS close,
+         CASE WHEN (lower(CAST(l.volume AS VARCHAR)) IN ('nan', '-nan')) THEN NULL ELSE l.volume END AS volume,
          f.landed_at
   FROM lines l JOIN parsed p USING (file_id, line_no)
   LEFT JOIN extract_files f ON f.file_id = l.file_id

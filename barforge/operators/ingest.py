@@ -118,11 +118,11 @@ FROM p
 # What ingest_extracts returns: readable distinct lines, NaN as null, with lineage.
 INGEST_EXTRACTS_SQL = f"""
 SELECT l.file_id, l.line_no, l.source, l.pair, l.side, p.ts,
-       CASE WHEN isnan(l.open) THEN NULL ELSE l.open END AS open,
-       CASE WHEN isnan(l.high) THEN NULL ELSE l.high END AS high,
-       CASE WHEN isnan(l.low) THEN NULL ELSE l.low END AS low,
-       CASE WHEN isnan(l.close) THEN NULL ELSE l.close END AS close,
-       CASE WHEN isnan(l.volume) THEN NULL ELSE l.volume END AS volume,
+       CASE WHEN (lower(CAST(l.open AS VARCHAR)) IN ('nan', '-nan')) THEN NULL ELSE l.open END AS open,
+       CASE WHEN (lower(CAST(l.high AS VARCHAR)) IN ('nan', '-nan')) THEN NULL ELSE l.high END AS high,
+       CASE WHEN (lower(CAST(l.low AS VARCHAR)) IN ('nan', '-nan')) THEN NULL ELSE l.low END AS low,
+       CASE WHEN (lower(CAST(l.close AS VARCHAR)) IN ('nan', '-nan')) THEN NULL ELSE l.close END AS close,
+       CASE WHEN (lower(CAST(l.volume AS VARCHAR)) IN ('nan', '-nan')) THEN NULL ELSE l.volume END AS volume,
        f.segment, f.landed_at
 FROM (SELECT DISTINCT ON (file_id, line_no) * FROM bar_extracts) l
 JOIN ({PARSE_BAR_TIMES_SQL}) p USING (file_id, line_no)

@@ -190,11 +190,11 @@ FROM ({BUILD_DATASET_SQL}) GROUP BY ALL
 NULL_AUDIT_SQL = f"""
 SELECT *, open_nulls + high_nulls + low_nulls + close_nulls + volume_nulls AS total_nulls FROM (
   SELECT source, pair, side,
-         count(*) FILTER (WHERE open IS NULL OR isnan(open)) AS open_nulls,
-         count(*) FILTER (WHERE high IS NULL OR isnan(high)) AS high_nulls,
-         count(*) FILTER (WHERE low IS NULL OR isnan(low)) AS low_nulls,
-         count(*) FILTER (WHERE close IS NULL OR isnan(close)) AS close_nulls,
-         count(*) FILTER (WHERE volume IS NULL OR isnan(volume)) AS volume_nulls
+         count(*) FILTER (WHERE open IS NULL OR (lower(CAST(open AS VARCHAR)) IN ('nan', '-nan'))) AS open_nulls,
+         count(*) FILTER (WHERE high IS NULL OR (lower(CAST(high AS VARCHAR)) IN ('nan', '-nan'))) AS high_nulls,
+         count(*) FILTER (WHERE low IS NULL OR (lower(CAST(low AS VARCHAR)) IN ('nan', '-nan'))) AS low_nulls,
+         count(*) FILTER (WHERE close IS NULL OR (lower(CAST(close AS VARCHAR)) IN ('nan', '-nan'))) AS close_nulls,
+         count(*) FILTER (WHERE volume IS NULL OR (lower(CAST(volume AS VARCHAR)) IN ('nan', '-nan'))) AS volume_nulls
   FROM ({BUILD_DATASET_SQL}) GROUP BY ALL)
 """
 

@@ -13,6 +13,7 @@ from barforge.operators import clean, gaps, grid, ingest, landing, market, quali
 from barforge.plans import extract, publish, refresh
 from barforge.schema import DEFAULT_NOTE, SERIES, VALUES
 from barforge.session import fresh_folder
+from barforge.sources import deliverables as store
 from barforge.sources.tables import Landing, load_landing
 from barforge.streaming import build as streaming
 
@@ -368,7 +369,7 @@ def upsert_corrections(spark: SparkSession, folder: str, cutoff=None, root: str
     root = root or fresh_folder(spark, "upsert")
     lines = ingest.typed_lines(land.bar_extracts, land.extract_files, distinct=False)
     base = clean.resolve_duplicates(lines.where(F.col("landed_at") <= F.lit(cutoff).cast("timestamp")))
-    publish.dataset_round_trip(spark, grid.build_dataset(base), root)
+    store.write_dataset(grid.build_dataset(grid.materialise(base)), root)
     changes = refresh.upsert_changes(land, cutoff).checkpoint()
     refresh.apply_changes(spark, root, changes)
     return changes

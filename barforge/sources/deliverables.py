@@ -12,8 +12,10 @@ leaves other series untouched.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barforge.schema import DATASET_COLUMNS, DATASET_FILE, METADATA_FILE, SERIES, VALUES
 
@@ -70,21 +72,35 @@ def _reader(spark: SparkSession, root: str):
     return spark.read.option("basePath", root.rstrip("/"))
 
 
-def read_dataset(spark: SparkSession, root: str) -> DataFrame:
-    """The stored datasets with a declared schema; series columns come from folder names."""
-    df = _reader(spark, root).schema(DATASET_FILE).option("header", "true").csv(artifact_glob(root, "dataset"))
+def read_dataset(spark: SparkSession, root: str, missing_ok: bool = False) -> DataFrame:
+    """The stored datasets with a declared schema; series columns come from folder names.
+    With ``missing_ok``, a root holding no dataset yet reads as an empty table."""
+    try:
+        df = _reader(spark, root).schema(DATASET_FILE).option("header", "true").csv(artifact_glob(root, "dataset"))
+    except AnalysisException:
+        if not missing_ok:
+            raise
+        fields = [T.StructField(c, T.StringType()) for c in SERIES] + list(DATASET_FILE.fields)
+        df = spark.createDataFrame([], T.StructType(fields))
     return df.select(*SERIES, *DATASET_COLUMNS)
 
 
-def read_lines(spark: SparkSession, root: str, kind: str) -> DataFrame:
-    """Raw text lines of one artifact kind, with the series columns."""
-    return _reader(spark, root).text(artifact_glob(root, kind)).select(*SERIES, "value")
+def read_lines(spark: SparkSession, root: str, kind: str, missing_ok: bool = False) -> DataFrame:
+    """Raw text lines of one artifact kind, with the series columns. With
+    ``missing_ok``, no stored file of that kind reads as an empty table."""
+    try:
+        return _reader(spark, root).text(artifact_glob(root, kind)).select(*SERIES, "value")
+    except AnalysisException:
+        if not missing_ok:
+            raise
+        fields = [T.StructField(c, T.StringType()) for c in (*SERIES, "value")]
+        return spark.createDataFrame([], T.StructType(fields))
 
 
-def read_metadata(spark: SparkSession, root: str) -> DataFrame:
+def read_metadata(spark: SparkSession, root: str, missing_ok: bool = False) -> DataFrame:
     """The stored metadata records, parsed with a declared schema into ``meta``
     (kept apart from the folder's series columns, so both can be compared)."""
-    lines = read_lines(spark, root, "metadata").where(F.trim(F.col("value")) != "")
+    lines = read_lines(spark, root, "metadata", missing_ok).where(F.trim(F.col("value")) != "")
     return lines.select(*SERIES, F.from_json(F.col("value"), METADATA_FILE).alias("meta"))
 
 
