@@ -85,7 +85,8 @@ def carry_scan(rows: DataFrame, fill_cols: tuple[str, ...] = VALUES, end: str |
     column at this or an earlier row.
 
     Rows must carry the chunk key (series, day). Windows run per chunk; a per-chunk
-    summary, scanned per series, supplies the values across chunk borders.
+    summary (first time, last non-null value of each column), scanned per series,
+    supplies the values across chunk borders.
     """
     w = Window.partitionBy(*CHUNK).orderBy("t")
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -94,8 +95,12 @@ def carry_scan(rows: DataFrame, fill_cols: tuple[str, ...] = VALUES, end: str |
         F.lead("t").over(w).alias("_nt"),
         *[F.last(c, ignorenulls=True).over(running).alias(f"_f_{c}") for c in fill_cols],
     )
-    summary = local.groupBy(*CHUNK).agg(
-        F.min("t").alias("_first"), *[F.max_by(f"_f_{c}", "t").alias(f"_last_{c}") for c in fill_cols]
+    # The chunk summary comes from the rows themselves, not from the window output:
+    # a partial aggregate shrinks it to one row per chunk before its (small) shuffle,
+    # so the rows are shuffled only once, for the window.
+    summary = rows.groupBy(*CHUNK).agg(
+        F.min("t").alias("_first"),
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col("t"))).alias(f"_last_{c}") for c in fill_cols],
     )
     ws = Window.partitionBy(*KEYS).orderBy("day")
     before = ws.rowsBetween(Window.unboundedPreceding, -1)
