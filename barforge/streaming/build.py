@@ -31,11 +31,11 @@ def line_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet", fi
     return reader.parquet(folder.rstrip("/"))
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def _write_batch(df: DataFrame, path: str, batch_id: int, by: tuple[str, ...] = ()) -> None:
     (
         df.withColumn("batch_id", F.lit(int(batch_id)))
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id").parquet(path)
+        .partitionBy(*by, "batch_id").parquet(path)
     )
 
 
@@ -70,9 +70,11 @@ def stream_build_dataset(spark: SparkSession, lines: DataFrame, extract_files: D
             ),
             quarantine, batch_id,
         )
-        _write_batch(batch, line_store, batch_id)
+        # Stored lines are partitioned by source and pair, so the rebuild of the
+        # touched series reads only their folders (partition pruning on the semi-join).
+        _write_batch(batch, line_store, batch_id, by=("source", "pair"))
         touched = batch.select(*KEYS).distinct()
-        stored = session.read.schema(BAR_EXTRACTS).parquet(line_store).join(touched, KEYS, "left_semi")
+        stored = session.read.parquet(line_store).select(*BAR_EXTRACTS.fieldNames()).join(touched, KEYS, "left_semi")
         bars = grid.materialise(clean.keyed_clean_bars(stored, extract_files))
         store.write_dataset(grid.build_dataset(bars), sink)
 
