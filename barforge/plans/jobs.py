@@ -14,6 +14,7 @@ from barforge.plans import extract, publish, refresh
 from barforge.schema import DEFAULT_NOTE, SERIES, VALUES
 from barforge.session import fresh_folder
 from barforge.sources import deliverables as store
+from barforge.sources import raw_csv
 from barforge.sources.tables import Landing, load_landing
 from barforge.streaming import build as streaming
 
@@ -295,6 +296,17 @@ def extract_segments(spark: SparkSession, folder: str) -> DataFrame:
                                     fresh_folder(spark, "segments"))
 
 
+def rebuild_from_raw_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the raw range files of every series, read them back as landed CSV lines
+    and build the delivered dataset from those files alone: the round trip a user of
+    raw extract files runs."""
+    land = load_landing(spark, folder)
+    root = fresh_folder(spark, "raw_segments")
+    extract.write_raw_segments(clean_bars(spark, folder), land.extract_ranges, root)
+    lines = raw_csv.read_raw_tree(spark, root)
+    return grid.build_dataset(grid.materialise(clean.keyed_clean_bars(lines, raw_csv.raw_tree_log(spark, root))))
+
+
 # Cross-series reports ------------------------------------------------------------
 
 
@@ -400,3 +412,12 @@ def stream_hourly_completeness(spark: SparkSession, folder: str, root: str | Non
     root = root or fresh_folder(spark, "stream_hourly")
     lines = streaming.line_stream(spark, folder, pattern="bar_extracts*.parquet")
     return streaming.stream_hourly_completeness(spark, lines, land.extract_files, root)
+
+
+# What rebuild_from_raw_segments returns: the dataset built from the clean bars
+# that some extraction range holds (bars outside every range are not written).
+REBUILD_FROM_RAW_SEGMENTS_SQL = grid.build_dataset_sql(
+    clean.clean_bars_sql(
+        bar_filter="EXISTS (SELECT 1 FROM extract_ranges r WHERE ts >= r.start_ts AND ts < r.end_ts + INTERVAL 1 MINUTE)"
+    )
+)
