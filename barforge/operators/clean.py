@@ -23,8 +23,9 @@ def resolve_duplicates(lines: DataFrame) -> DataFrame:
     """
     keyed = with_time_keys(lines)
     pick = F.max(F.struct("landed_at", "file_id", "line_no", *VALUES)).alias("w")
-    return keyed.groupBy(*SERIES, "day", "t", "ts").agg(pick).select(
-        *SERIES, "day", "t", "ts", *[F.col(f"w.{c}").alias(c) for c in VALUES],
+    # ts is rebuilt from its exact microseconds rather than carried as a fourth key.
+    return keyed.groupBy(*SERIES, "day", "t").agg(pick).select(
+        *SERIES, "day", "t", F.timestamp_micros(F.col("t")).alias("ts"), *[F.col(f"w.{c}").alias(c) for c in VALUES],
         F.col("w.file_id").alias("file_id"), F.col("w.line_no").alias("line_no"),
         F.col("w.landed_at").alias("landed_at"),
     )
