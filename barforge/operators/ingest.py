@@ -35,9 +35,21 @@ def with_parsed_time(lines: DataFrame) -> DataFrame:
     return lines.select("*", F.inline(F.array(both)))
 
 
+_STATUS_CODES = ("ok", "empty", "bad")
+
+
 def parse_bar_times(bar_extracts: DataFrame) -> DataFrame:
-    """Each distinct landed line's time text as a UTC timestamp, classed ok, empty or bad."""
-    return with_parsed_time(distinct_lines(bar_extracts)).select(*LINE_KEY, "ts", "status")
+    """Each distinct landed line's time text as a UTC timestamp, classed ok, empty or bad.
+
+    Copies of a line are identical, so the lines are parsed first and the copies
+    collapsed afterwards on narrow, fixed-width columns (the status as a small code),
+    which Spark aggregates in a hash table before the shuffle.
+    """
+    parsed = with_parsed_time(bar_extracts.select(*LINE_KEY, "time_text"))
+    code = F.when(F.col("status") == _STATUS_CODES[0], 0).when(F.col("status") == _STATUS_CODES[1], 1).otherwise(2)
+    per_line = parsed.groupBy(*LINE_KEY).agg(F.max("ts").alias("ts"), F.max(code).alias("_code"))
+    status = F.when(F.col("_code") == 0, _STATUS_CODES[0]).when(F.col("_code") == 1, _STATUS_CODES[1]).otherwise(_STATUS_CODES[2])
+    return per_line.select(*LINE_KEY, "ts", status.alias("status"))
 
 
 def quarantined_lines(bar_extracts: DataFrame) -> DataFrame:
