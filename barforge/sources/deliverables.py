@@ -30,16 +30,22 @@ def artifact_glob(root: str, kind: str) -> str:
     return f"{root.rstrip('/')}/source=*/side=*/pair=*/artifact={kind}"
 
 
-def _per_series(df: DataFrame, order: list[str]) -> DataFrame:
+def _per_series(df: DataFrame, kind: str, order: list[str]) -> DataFrame:
     """One task per series (so one file per series), rows in ``order``. A series is
-    bounded by its span in minutes, not by the raw volume, so a task stays bounded."""
-    return df.repartition(*FOLDER_KEYS).sortWithinPartitions(*FOLDER_KEYS, *order)
+    bounded by its span in minutes, not by the raw volume, so a task stays bounded.
 
+    The artifact column is added before the sort and sorted on right after the
+    series keys: the writer needs rows ordered by its partition columns, and with
+    that order as a prefix it keeps ours instead of re-sorting (which could break
+    the time order of a large file).
+    """
+    tagged = df.withColumn("artifact", F.lit(kind))
+    return tagged.repartition(*FOLDER_KEYS).sortWithinPartitions(*FOLDER_KEYS, "artifact", *order)
 
-def _write(df: DataFrame, root: str, kind: str, fmt: str, **options: str) -> None:
+
+def _write(df: DataFrame, root: str, fmt: str, **options: str) -> None:
     (
-        df.withColumn("artifact", F.lit(kind))
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*FOLDER_KEYS, "artifact")
         .options(**options)
@@ -53,19 +59,19 @@ def write_dataset(dataset: DataFrame, root: str) -> None:
     and ``missing_bar`` written as True or False."""
     flag = F.when(F.col("missing_bar"), F.lit("True")).otherwise(F.lit("False")).alias("missing_bar")
     out = dataset.select(*SERIES, "timestamp", *VALUES, flag)
-    _write(_per_series(out, ["timestamp"]), root, "dataset", "csv", header="true")
+    _write(_per_series(out, "dataset", ["timestamp"]), root, "csv", header="true")
 
 
 def write_missing_list(missing: DataFrame, root: str) -> None:
     """One text file per series: ascending ISO timestamps, one per line, no header."""
-    out = _per_series(missing.select(*SERIES, "timestamp"), ["timestamp"])
-    _write(out.select(*SERIES, F.col("timestamp").alias("value")), root, "missing_list", "text")
+    out = _per_series(missing.select(*SERIES, F.col("timestamp").alias("value")), "missing_list", ["value"])
+    _write(out, root, "text")
 
 
 def write_text(rows: DataFrame, root: str, kind: str, column: str) -> None:
     """One text file per series holding the series' single ``column`` value."""
-    out = rows.select(*SERIES, F.col(column).alias("value")).repartition(*FOLDER_KEYS)
-    _write(out, root, kind, "text")
+    out = rows.select(*SERIES, F.col(column).alias("value"))
+    _write(_per_series(out, kind, []), root, "text")
 
 
 def _reader(spark: SparkSession, root: str):
