@@ -51,6 +51,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def spread(spark: SparkSession) -> int:
-    """How many groups to deal work out to: a few for each shuffle partition, so that
-    groups even out over the tasks. Follows the cluster's own setting."""
-    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """How many groups to deal work out to: two for each shuffle partition, so that groups
+    even out over the tasks and messages between groups stay few. Follows the cluster's
+    own setting."""
+    return 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
