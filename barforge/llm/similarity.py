@@ -28,12 +28,13 @@ from barforge.llm.components import components
 from barforge.llm.grams import runs, word_hashes
 
 SHINGLE = 5
+HUBS = 8  # documents of its own that each inverted list is tried against
 PERCENT = 75  # least similarity: shared shingles per hundred of the union
 _LOW = np.uint64(2**32 - 1)
 
 COUNTS = pa.schema([("part", pa.int32()), ("bucket", pa.int32()), ("low", pa.binary()), ("docs", pa.binary())])
 SHARED = pa.schema([("bucket", pa.int32()), ("part", pa.int32()), ("low", pa.binary()), ("docs", pa.binary())])
-SETS = "doc_id long, n_shingles long, node long, shingles binary, n_rare int"
+SETS = "doc_id long, n_shingles long, node long, shingles binary, n_alone int, n_rare int"
 
 
 def _sets(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -111,14 +112,15 @@ def _shingle_sets(docs: DataFrame) -> DataFrame:
         for doc_id, a, b in zip(group["doc_id"].to_pylist(), ends - np.diff(ends, prepend=0), ends):
             n, own, held = int(b - a), hashes[a:b], docs[a:b]
             node = int.from_bytes(hashlib.blake2b(own.tobytes(), digest_size=8).digest(), "little", signed=True) if n else None
-            row = {"doc_id": doc_id, "n_shingles": n, "node": node, "shingles": None, "n_rare": None}
+            row = {"doc_id": doc_id, "n_shingles": n, "node": node, "shingles": None, "n_alone": None, "n_rare": None}
             need = -(-PERCENT * n // 100)
             if n and np.count_nonzero(held > 1) >= need:
                 by_rarity = np.lexsort((own, held))
-                row |= {"shingles": own[by_rarity].tobytes(), "n_rare": n - need + 1}
+                row |= {"shingles": own[by_rarity].tobytes(), "n_alone": int(np.count_nonzero(held == 1)), "n_rare": n - need + 1}
             rows.append(row)
         return pa.Table.from_pylist(rows, pa.schema([
-            ("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.int64()), ("shingles", pa.binary()), ("n_rare", pa.int32()),
+            ("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.int64()), ("shingles", pa.binary()),
+            ("n_alone", pa.int32()), ("n_rare", pa.int32()),
         ]))
 
     counts = dealt.applyInArrow(count, "part int, bucket int, low binary, docs binary")
@@ -130,11 +132,12 @@ def _short_lists(sets: DataFrame) -> DataFrame:
     """The inverted lists of each set's rarest shingles: shingle, node, size, place."""
     def entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            rare = [np.frombuffer(s, np.int64)[:n] for s, n in zip(b.shingles, b.n_rare)]
+            rare = [np.frombuffer(s, np.int64)[a:n] for s, a, n in zip(b.shingles, b.n_alone, b.n_rare)]
             n = [len(r) for r in rare]
+            places = [a + np.arange(k) for a, k in zip(b.n_alone, n)]
             yield pd.DataFrame({
                 "shingle": np.concatenate([np.zeros(0, np.int64), *rare]), "node": np.repeat(b.node.to_numpy(), n),
-                "size": np.repeat(b.n_shingles.to_numpy(), n), "place": np.concatenate([np.zeros(0, np.int64), *map(np.arange, n)]),
+                "size": np.repeat(b.n_shingles.to_numpy(), n), "place": np.concatenate([np.zeros(0, np.int64), *places]),
             })
 
     return sets.mapInPandas(entries, "shingle long, node long, size long, place long")
@@ -161,6 +164,23 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(own, "a").join(other, "b").where(enough("left", "right")).select("a", "b")
 
 
+def _pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
+    """The different pairs of sets that meet in a list, are in different groups and, by
+    their places there, can still share enough."""
+    left = F.least(*[F.col(f"{x}size") - F.col(f"{x}place") for x in (one, other)])
+    apart = F.col(f"{one}component") != F.col(f"{other}component")
+    met = rows.where(apart & (left >= _needed(F.col(f"{one}size"), F.col(f"{other}size"))))
+    nodes = F.col(f"{one}node"), F.col(f"{other}node")
+    return met.select(F.greatest(*nodes).alias("a"), F.least(*nodes).alias("b")).distinct()
+
+
+def _unjoined(lists: DataFrame, groups: DataFrame) -> DataFrame:
+    """The lists that still hold sets of different groups."""
+    lists = lists.drop("component").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    apart = lists.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    return stored(lists.join(apart.select("shingle"), "shingle"), "short_lists")
+
+
 def link_documents(docs: DataFrame) -> DataFrame:
     """Find each document's group: all documents that links lead to.
 
@@ -172,27 +192,29 @@ def link_documents(docs: DataFrame) -> DataFrame:
     """
     every = stored(_shingle_sets(docs), "shingle_sets")
     sets = every.where("shingles is not null").groupBy("node").agg(
-        F.first("n_shingles").alias("n_shingles"), F.first("shingles").alias("shingles"), F.first("n_rare").alias("n_rare")
+        F.first("n_shingles").alias("n_shingles"), F.first("shingles").alias("shingles"),
+        F.first("n_alone").alias("n_alone"), F.first("n_rare").alias("n_rare"),
     )
     sets = stored(sets, "different_sets")
     entries = _short_lists(sets)
-    several = entries.groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("low"), F.max("node").alias("high")).where("n > 1")
-    lists = stored(entries.join(several, "shingle"), "short_lists")
-
-    # Each list against its first and last document: near copies join here, without pairs among them.
-    hubs = lists.select(F.col("node").alias("a"), F.explode(F.array("low", "high")).alias("b")).where("a != b")
-    links = stored(_linked(hubs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), sets), "links")
-    groups = components(links)
+    several = entries.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    lists = stored(entries.join(several, "shingle").withColumn("component", F.col("node")), "short_lists")
+
+    # Each list against a few of its documents: near copies join here, without pairs among
+    # them. First the same few documents serve all lists, then each list picks its own.
+    fields, links = ("node", "size", "place", "component"), None
+    for orders in ([F.col("node")], [F.xxhash64("node", "shingle", F.lit(i)) for i in range(HUBS)]):
+        picks = F.array_distinct(F.array(*[F.min_by(F.struct(*fields), order) for order in orders]))
+        hubs = lists.groupBy("shingle").agg(picks.alias("hubs")).select("shingle", F.explode("hubs").alias("hub"))
+        hubs = hubs.select("shingle", *[F.col(f"hub.{c}").alias(f"hub_{c}") for c in fields])
+        found = _linked(_pairs(lists.join(hubs, "shingle"), "", "hub_"), sets)
+        links = stored(found if links is None else links.union(found), "links")
+        lists = _unjoined(lists, components(links))
 
     # What those links left apart: merge the lists between different groups.
-    lists = lists.join(groups, "node", "left").select("shingle", "node", "size", "place", F.coalesce("component", "node").alias("component"))
-    apart = lists.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("shingle")
-    lists = stored(lists.join(apart, "shingle"), "short_lists")
-    a, b = lists.alias("a"), lists.alias("b")
-    left = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
-    pairs = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") < F.col("b.component")) & (left >= _needed(F.col("a.size"), F.col("b.size"))))
-    more = _linked(pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct(), sets)
-    groups = components(links.union(more))
+    one, other = (lists.select("shingle", *[F.col(c).alias(x + c) for c in fields]) for x in ("a_", "b_"))
+    met = one.join(other, "shingle").where("a_component < b_component")
+    groups = components(links.union(_linked(_pairs(met, "a_", "b_"), sets)))
 
     grouped = every.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
     lowest = grouped.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("lowest"))
