@@ -24,7 +24,7 @@ from barforge.session import fresh_folder
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 0
 SHARD_TOKENS = 1 << 20  # a shard closes with the document that reaches this many ids
-KNOWN_WORDS = 400_000  # encoded words that a worker remembers; then it starts anew
+KNOWN_WORDS = 1_000_000  # encoded words that a worker remembers; then it starts anew
 
 SHARD_SCHEMA = (
     "shard long, n_tokens long, doc_ids array<long>, lengths array<long>, planes array<binary>"
