@@ -398,11 +398,16 @@ def daily_refresh(spark: SparkSession, folder: str, root: str | None = None, cut
     return refresh.daily_refresh(spark, load_landing(spark, folder), root, cutoff)
 
 
+# Matches the table of landed lines, be it one file or a folder of part files. A stream
+# needs a pattern: a plain path must name a folder.
+LINE_TABLE = "bar_extracts.parque[t]"
+
+
 def stream_build_dataset(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """The delivered dataset maintained from a stream of landed line files."""
     land = load_landing(spark, folder)
     root = root or fresh_folder(spark, "stream_build")
-    lines = streaming.line_stream(spark, folder, pattern="bar_extracts*.parquet")
+    lines = streaming.line_stream(spark, folder, pattern=LINE_TABLE)
     return streaming.stream_build_dataset(spark, lines, land.extract_files, root)
 
 
@@ -410,7 +415,7 @@ def stream_hourly_completeness(spark: SparkSession, folder: str, root: str | Non
     """Per series and hour, minutes landed on time versus finally, from a line stream."""
     land = load_landing(spark, folder)
     root = root or fresh_folder(spark, "stream_hourly")
-    lines = streaming.line_stream(spark, folder, pattern="bar_extracts*.parquet")
+    lines = streaming.line_stream(spark, folder, pattern=LINE_TABLE)
     return streaming.stream_hourly_completeness(spark, lines, land.extract_files, root)
 
 

@@ -74,15 +74,18 @@ def write_text(rows: DataFrame, root: str, kind: str, column: str) -> None:
     _write(_per_series(out, kind, []), root, "text")
 
 
-def _reader(spark: SparkSession, root: str):
-    return spark.read.option("basePath", root.rstrip("/"))
+def _reader(spark: SparkSession, root: str, fields: list[T.StructField]):
+    """A reader of ``fields`` and the series columns. The latter come from folder names
+    and are text, whatever they look like: source 007 is not the number 7."""
+    series = [T.StructField(c, T.StringType()) for c in SERIES]
+    return spark.read.option("basePath", root.rstrip("/")).schema(T.StructType(fields + series))
 
 
 def read_dataset(spark: SparkSession, root: str, missing_ok: bool = False) -> DataFrame:
     """The stored datasets with a declared schema; series columns come from folder names.
     With ``missing_ok``, a root holding no dataset yet reads as an empty table."""
     try:
-        df = _reader(spark, root).schema(DATASET_FILE).option("header", "true").csv(artifact_glob(root, "dataset"))
+        df = _reader(spark, root, list(DATASET_FILE.fields)).option("header", "true").csv(artifact_glob(root, "dataset"))
     except AnalysisException:
         if not missing_ok:
             raise
@@ -95,7 +98,7 @@ def read_lines(spark: SparkSession, root: str, kind: str, missing_ok: bool = Fal
     """Raw text lines of one artifact kind, with the series columns. With
     ``missing_ok``, no stored file of that kind reads as an empty table."""
     try:
-        return _reader(spark, root).text(artifact_glob(root, kind)).select(*SERIES, "value")
+        return _reader(spark, root, [T.StructField("value", T.StringType())]).text(artifact_glob(root, kind)).select(*SERIES, "value")
     except AnalysisException:
         if not missing_ok:
             raise

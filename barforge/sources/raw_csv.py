@@ -1,16 +1,16 @@
 """Raw extract CSV files as landed lines.
 
-Extract files are headed CSVs in one of two layouts with the same column order:
-``timestamp,open,high,low,close,volume`` or ``UTC,Open,High,Low,Close,Volume``.
-All files of a folder are read in one scan with a declared all-text schema, so
-the layout never has to be inferred, and each file's header row is checked
-against the accepted layouts. The landing log is derived from the storage
+Extract files are headed CSVs that name their columns in one of two ways:
+``timestamp,open,high,low,close,volume`` or ``UTC,Open,High,Low,Close,Volume``, in
+any order. All files of a folder are read in one scan with a declared all-text
+schema, and each file's values are found by its own header row; an unknown header
+stops the read. The landing log is derived from the storage
 listing (path, size, modification time); file contents are not read for it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,30 +37,50 @@ def file_key(path: F.Column) -> F.Column:
     return F.abs(F.xxhash64(F.regexp_replace(path, r"^[A-Za-z][A-Za-z0-9+.-]*:/*", "/")))
 
 
-def normalize_columns(df: DataFrame) -> DataFrame:
-    """Rename the second layout's columns to the first; names absent are ignored."""
-    return df.withColumnsRenamed({k: v for k, v in RENAMES.items() if k in df.columns})
+def _named(name: F.Column) -> F.Column:
+    """A column's name in the first layout; null for a name of neither layout."""
+    known = {h: h for h in HEADERS[0]} | RENAMES
+    return F.create_map(*[F.lit(x) for pair in known.items() for x in pair])[F.trim(name)]
 
 
-def _cells(paths: str | list[str], spark: SparkSession) -> DataFrame:
-    return (
-        spark.read.schema(_TEXT).option("header", "false").option("mode", "PERMISSIVE").csv(paths)
-        .withColumn("path", F.col("_metadata.file_path"))
-    )
+def _cells(reader: DataFrameReader, paths: str | list[str]) -> DataFrame:
+    """All rows of the files as text cells, in file order (``line_no``), and whether a row is a header."""
+    rows = reader.schema(_TEXT).option("header", "false").option("mode", "PERMISSIVE").csv(paths)
+    return rows.withColumns({
+        "path": F.col("_metadata.file_path"), "line_no": F.monotonically_increasing_id(), "is_header": _is_header(),
+    })
+
+
+def _is_header() -> F.Column:
+    """A row is a header if a cell in it names the time column."""
+    times = [h[0].lower() for h in HEADERS]
+    return F.coalesce(F.exists(F.array(*_TEXT.names), lambda c: F.lower(F.trim(c)).isin(times)), F.lit(False))
 
 
-def _is_header(first: F.Column) -> F.Column:
-    return F.lower(F.trim(first)).isin([h[0].lower() for h in HEADERS])
+def _lines(cells: DataFrame, *series: F.Column) -> DataFrame:
+    """``bar_extracts``-shaped rows, each value taken from the column that its file's header names."""
+    names = F.array(*[_named(F.col(c)) for c in _TEXT.names])
+    headers = cells.where("is_header").groupBy("path").agg(F.first(names).alias("names"))
+    rows = cells.where("not is_header").join(headers, "path", "left")
+    unknown = F.raise_error(F.concat(F.lit("missing or unknown header in "), "path")).cast("string")
+
+    def value(name: str) -> F.Column:
+        at = F.array_position("names", name)
+        return F.when(F.coalesce(at, F.lit(0)) > 0, F.get(F.array(*_TEXT.names), (at - 1).cast("int"))).otherwise(unknown)
+
+    return rows.select(
+        file_key(F.col("path")).alias("file_id"), "line_no", *series, value("timestamp").alias("time_text"),
+        *[value(c).try_cast("double").alias(c) for c in VALUES],
+    )
 
 
 def raw_headers(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Per file: its header row and whether it is one of the accepted layouts."""
-    cells = _cells(paths, spark)
+    cells = _cells(spark.read, paths)
     header = F.concat_ws(",", *[F.trim(F.col(f"c{i}")) for i in range(6)])
-    accepted = F.lit(False)
-    for h in HEADERS:
-        accepted = accepted | (header == ",".join(h))
-    return cells.where(_is_header(F.col("c0"))).select("path", header.alias("header"), accepted.alias("accepted"))
+    named = F.array_sort(F.array(*[_named(F.col(c)) for c in _TEXT.names]))
+    accepted = F.coalesce(F.array_join(named, ",") == ",".join(sorted(HEADERS[0])), F.lit(False))
+    return cells.where("is_header").select("path", header.alias("header"), accepted.alias("accepted"))
 
 
 def landing_log(spark: SparkSession, paths: str | list[str], source: str, pair: str, side: str) -> DataFrame:
@@ -86,21 +106,15 @@ def read_raw_csv(spark: SparkSession, paths: str | list[str], source: str, pair:
     duplicate resolution needs; it is not 1-based. Values are parsed as doubles
     (``NaN`` stays NaN, empty is null); header rows are dropped.
     """
-    cells = _cells(paths, spark).where(~_is_header(F.col("c0")) | F.col("c0").isNull())
-    values = [F.col(f"c{i + 1}").try_cast("double").alias(c) for i, c in enumerate(VALUES)]
-    return cells.select(
-        file_key(F.col("path")).alias("file_id"), F.monotonically_increasing_id().alias("line_no"),
-        F.lit(source).alias("source"), F.lit(pair).alias("pair"), F.lit(side).alias("side"),
-        F.col("c0").alias("time_text"), *values,
-    )
+    return _lines(_cells(spark.read, paths), F.lit(source).alias("source"), F.lit(pair).alias("pair"), F.lit(side).alias("side"))
 
 
 def segment_profile(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Rows and columns of each raw file (header excluded), from one scan."""
-    cells = _cells(paths, spark)
+    cells = _cells(spark.read, paths)
     width = sum((F.col(f"c{i}").isNotNull().cast("int") for i in range(1, 6)), F.col("c0").isNotNull().cast("int"))
     return cells.groupBy("path").agg(
-        F.count(F.when(~_is_header(F.col("c0")) | F.col("c0").isNull(), F.lit(1))).alias("rows"),
+        F.count(F.when(~F.col("is_header"), F.lit(1))).alias("rows"),
         F.max(width).alias("columns"),
     )
 
@@ -113,16 +127,8 @@ def read_raw_tree(spark: SparkSession, root: str) -> DataFrame:
     """Raw range files stored as ``{root}/source=../side=../pair=../segment=../``
     (as the range writer lays them out) as ``bar_extracts``-shaped rows; the series
     comes from the folder names."""
-    cells = (
-        spark.read.option("basePath", root.rstrip("/")).schema(_TEXT).option("header", "false").csv(_tree(root))
-        .withColumn("path", F.col("_metadata.file_path"))
-    )
-    cells = cells.where(~_is_header(F.col("c0")) | F.col("c0").isNull())
-    values = [F.col(f"c{i + 1}").try_cast("double").alias(c) for i, c in enumerate(VALUES)]
-    return cells.select(
-        file_key(F.col("path")).alias("file_id"), F.monotonically_increasing_id().alias("line_no"),
-        "source", "pair", "side", F.col("c0").alias("time_text"), *values,
-    )
+    reader = spark.read.option("basePath", root.rstrip("/"))
+    return _lines(_cells(reader, _tree(root)), *[F.col(c) for c in ("source", "pair", "side")])
 
 
 def raw_tree_log(spark: SparkSession, root: str) -> DataFrame:

@@ -24,21 +24,8 @@ class Landing:
     extract_ranges: DataFrame
     instruments: DataFrame
 
-    def with_lines(self, bar_extracts: DataFrame) -> "Landing":
-        return Landing(bar_extracts, self.extract_files, self.extract_ranges, self.instruments)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer input splits than the cluster has cores
-    (a small table stored as one row group), so the per-line parsing runs on every
-    core. Large inputs come in many splits and pass through without a shuffle."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores)
-
 
 def load_landing(spark: SparkSession, folder: str) -> Landing:
     """Open the four landing tables stored as Parquet under ``folder``."""
     use_utc(spark)
-    tables = {n: read_table(spark, folder, n) for n in TABLE_SCHEMAS}
-    tables["bar_extracts"] = spread(tables["bar_extracts"])
-    return Landing(**tables)
+    return Landing(**{n: read_table(spark, folder, n) for n in TABLE_SCHEMAS})

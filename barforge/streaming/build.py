@@ -23,12 +23,12 @@ KEYS = list(SERIES)
 
 
 def line_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
-    """Landed line files under ``folder`` (matching ``pattern``) as a stream, with the
-    declared line schema."""
-    reader = spark.readStream.schema(BAR_EXTRACTS).option("pathGlobFilter", pattern)
+    """Landed line files as a stream, with the declared line schema. ``pattern`` matches
+    files in ``folder``, or folders there that hold part files."""
+    reader = spark.readStream.schema(BAR_EXTRACTS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", int(files_per_batch))
-    return reader.parquet(folder.rstrip("/"))
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int, by: tuple[str, ...] = ()) -> None:
@@ -74,7 +74,7 @@ def stream_build_dataset(spark: SparkSession, lines: DataFrame, extract_files: D
         # touched series reads only their folders (partition pruning on the semi-join).
         _write_batch(batch, line_store, batch_id, by=("source", "pair"))
         touched = batch.select(*KEYS).distinct()
-        stored = session.read.parquet(line_store).select(*BAR_EXTRACTS.fieldNames()).join(touched, KEYS, "left_semi")
+        stored = session.read.schema(BAR_EXTRACTS).parquet(line_store).select(*BAR_EXTRACTS.fieldNames()).join(touched, KEYS, "left_semi")
         bars = grid.materialise(clean.keyed_clean_bars(stored, extract_files))
         store.write_dataset(grid.build_dataset(bars), sink)
 

@@ -50,6 +50,14 @@ def test_both_layouts_and_landing_order(spark, scratch):
     assert sorted(profile.values()) == [(2, 6), (3, 6)]
 
 
+def test_values_follow_the_header_names(spark, scratch):
+    folder = os.path.join(scratch, "raw")
+    os.makedirs(folder)
+    _write(folder, "x.csv", "timestamp,close,open,high,low,volume\n2021-01-04 00:00:00,4,1,2,3,5\n", 1_700_000_000)
+    row = raw_csv.read_raw_csv(spark, folder, "feed000", "EURUSD").first()
+    assert (row["open"], row["high"], row["low"], row["close"], row["volume"]) == (1.0, 2.0, 3.0, 4.0, 5.0)
+
+
 def test_unknown_header_is_flagged(spark, scratch):
     folder = os.path.join(scratch, "raw")
     os.makedirs(folder)

@@ -7,6 +7,7 @@ import os
 import pyarrow.parquet as pq
 
 from barforge.operators import clean, grid
+from barforge.plans import jobs
 from barforge.sources.tables import load_landing
 from barforge.streaming import build as streaming
 from helpers import assert_same_rows, data_dir, duck_rows, spark_rows
@@ -48,6 +49,20 @@ def test_stream_build_with_restart_equals_batch_build(spark, scratch):
     assert quarantined.count() == 22
 
 
+def test_stream_reads_a_table_in_one_file_or_in_parts(spark, scratch):
+    folder = data_dir("sf0.001")
+    parts = os.path.join(scratch, "bar_extracts.parquet")
+    os.makedirs(parts)
+    _stage(folder, 3, parts)
+    counts = []
+    for i, place in enumerate((folder, scratch)):
+        lines = streaming.line_stream(spark, place, pattern=jobs.LINE_TABLE)
+        query = lines.writeStream.format("memory").queryName(f"lines_{i}").trigger(availableNow=True).start()
+        query.awaitTermination()
+        counts.append(spark.table(f"lines_{i}").count())
+    assert counts[0] == counts[1] == load_landing(spark, folder).bar_extracts.count()
+
+
 def test_stream_hourly_completeness_matches_statement(spark, scratch):
     folder = data_dir("sf0.01")
     land = load_landing(spark, folder)
