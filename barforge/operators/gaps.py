@@ -9,29 +9,16 @@ row, so a long outage costs one array of days, not one row per minute.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barforge.functions.times import ceil_div, day_index, floor_div, from_micros, is_weekday_index
-from barforge.operators.grid import ALIGNED_BARS_SQL, carry_scan, on_grid
-from barforge.schema import DAY_US, MINUTE_US, SERIES
+from barforge.functions.times import from_micros
+from barforge.operators.grid import ALIGNED_BARS_SQL, carry_scan, on_grid, weekday_points
+from barforge.schema import MINUTE_US, SERIES
 
 KEYS = list(SERIES)
 
 
-def weekday_points(start: Column, n: Column) -> Column:
-    """How many of the ``n`` points ``start + k`` minutes (k = 0..n-1) fall Monday to Friday (UTC)."""
-    first_day = day_index(start)
-    last_day = day_index(start + (n - 1) * MINUTE_US)
-
-    def in_day(acc: Column, d: Column) -> Column:
-        lo = F.greatest(F.lit(0).cast("long"), ceil_div(d * DAY_US - start, MINUTE_US))
-        hi = F.least(n - 1, floor_div((d + 1) * DAY_US - 1 - start, MINUTE_US))
-        return acc + F.when(is_weekday_index(d) & (hi >= lo), hi - lo + 1).otherwise(F.lit(0).cast("long"))
-
-    return F.aggregate(F.sequence(first_day, last_day), F.lit(0).cast("long"), in_day)
-
-
 def gap_runs(bars: DataFrame) -> DataFrame:
     """One row per gap run: first and last point, length in minutes, and weekday minutes."""
     og = on_grid(bars)

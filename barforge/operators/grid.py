@@ -33,7 +33,7 @@ from barforge.functions.times import (
     iso_utc,
 )
 from barforge.operators.clean import CLEAN_BARS_SQL
-from barforge.session import fresh_folder
+from barforge.session import store_intermediate
 from barforge.schema import DAY_US, MINUTE_US, SERIES, VALUES
 
 KEYS = list(SERIES)
@@ -49,12 +49,9 @@ def materialise(bars: DataFrame) -> DataFrame:
     windows and their summary). Writing them once replaces repeated parsing and
     de-duplication of the raw lines by vectorised reads of the stored bars, and
     cuts the lineage, so a lost executor costs a re-read, not a recomputation
-    from the raw lines.
+    from the raw lines. ``session.drop_intermediate`` deletes the tables of finished runs.
     """
-    spark = bars.sparkSession
-    path = fresh_folder(spark, "clean_bars")
-    bars.write.parquet(path)
-    return spark.read.schema(bars.schema).parquet(path)
+    return store_intermediate(bars, "clean_bars")
 
 
 def series_bounds(bars: DataFrame) -> DataFrame:
@@ -192,6 +189,24 @@ def filled_points(bars: DataFrame, fill: str = "forward", weekdays_only: bool =
     return pts.select(*KEYS, "ts", "gday", *vals, flag.alias("missing_bar"))
 
 
+def weekday_points(start: F.Column, n: F.Column) -> F.Column:
+    """How many of the ``n`` points ``start + k`` minutes (k = 0..n-1) fall Monday to Friday (UTC)."""
+    first_day = day_index(start)
+    last_day = day_index(start + (n - 1) * MINUTE_US)
+
+    def in_day(acc: F.Column, d: F.Column) -> F.Column:
+        return acc + F.when(is_weekday_index(d), points_in_day(start, n, d)).otherwise(F.lit(0).cast("long"))
+
+    return F.aggregate(F.sequence(first_day, last_day), F.lit(0).cast("long"), in_day)
+
+
+def points_in_day(start: F.Column, n: F.Column, day: F.Column) -> F.Column:
+    """How many of the ``n`` points ``start + k`` minutes (k = 0..n-1) fall on UTC day number ``day``."""
+    lo = F.greatest(F.lit(0).cast("long"), ceil_div(day * DAY_US - start, MINUTE_US))
+    hi = F.least(n - 1, floor_div((day + 1) * DAY_US - 1 - start, MINUTE_US))
+    return F.greatest(hi - lo + 1, F.lit(0).cast("long"))
+
+
 def build_dataset(bars: DataFrame, fill: str = "forward", weekdays_only: bool = True) -> DataFrame:
     """The delivered dataset: per series, the filled and flagged one-minute bars,
     Monday to Friday by UTC day, with the time as ``yyyy-MM-ddTHH:mm:ssZ`` text."""

@@ -55,8 +55,7 @@ def parse_bar_times(bar_extracts: DataFrame) -> DataFrame:
 def quarantined_lines(bar_extracts: DataFrame) -> DataFrame:
     """Distinct lines whose time text is empty or unreadable, raw text kept as landed."""
     return (
-        with_parsed_time(distinct_lines(bar_extracts))
-        .where(F.col("status") != "ok")
+        distinct_lines(with_parsed_time(bar_extracts).where(F.col("status") != "ok"))
         .select(*LINE_KEY, *SERIES, "time_text", F.col("status").alias("reason"))
     )
 
@@ -70,8 +69,9 @@ def typed_lines(bar_extracts: DataFrame, extract_files: DataFrame, distinct: boo
     The log join is left so a line whose file is missing from the log is kept with
     null lineage. Spark broadcasts the log when its size allows and shuffles otherwise.
     """
-    lines = distinct_lines(bar_extracts) if distinct else bar_extracts
-    ok = with_parsed_time(lines).where(F.col("status") == "ok")
+    ok = with_parsed_time(bar_extracts).where(F.col("status") == "ok").drop("time_text", "status")
+    if distinct:
+        ok = distinct_lines(ok)
     log = extract_files.select("file_id", "segment", "landed_at")
     return ok.join(log, "file_id", "left").select(
         *LINE_KEY, *SERIES, "ts", *[nan_to_null(F.col(c)).alias(c) for c in VALUES],

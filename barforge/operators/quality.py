@@ -1,8 +1,8 @@
 """Quality reports over the clean bars, the full grid and the delivered dataset.
 
-Reports over the full grid (gap_summary, missing_counts) are computed from the
-sparse on-grid bars and the grid bounds, without generating the grid. Reports
-over delivered rows aggregate the generated points, which Spark streams
+Counts of grid points and delivered rows are computed from the sparse on-grid bars
+and the grid bounds, without generating the grid. Reports that need filled values
+aggregate the generated points, which Spark streams
 straight from ``explode`` into a partial aggregate.
 """
 
@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barforge.functions.times import floor_div, from_micros, iso_utc, is_weekday_index, micros
+from barforge.functions.times import day_index, floor_div, from_micros, iso_utc, is_weekday_index, micros
 from barforge.operators.clean import CLEAN_BARS_SQL
-from barforge.operators.ingest import PARSE_BAR_TIMES_SQL, distinct_lines, with_parsed_time
-from barforge.operators.grid import ALIGNED_BARS_SQL, BUILD_DATASET_SQL, filled_points, on_grid
+from barforge.operators.ingest import LINE_KEY, PARSE_BAR_TIMES_SQL, distinct_lines, with_parsed_time
+from barforge.operators.grid import ALIGNED_BARS_SQL, BUILD_DATASET_SQL, filled_points, on_grid, points_in_day, weekday_points
 from barforge.schema import DEFAULT_NOTE, HOUR_US, MINUTE_US, SERIES, VALUES
 
 KEYS = list(SERIES)
@@ -24,17 +24,23 @@ def _count_if(cond: F.Column) -> F.Column:
     return F.count(F.when(cond, F.lit(1)))
 
 
+def _grid_counts(bars: DataFrame) -> DataFrame:
+    """Per series: first and last grid point (``t0``, ``tl``), the number of points, all
+    and on weekdays, and how many of each hold a real bar. No minute is generated."""
+    real = F.col("open").isNotNull()
+    per = on_grid(bars).groupBy(*KEYS).agg(
+        F.min("t0").alias("t0"), F.min("tl").alias("tl"), _count_if(real).alias("real"),
+        _count_if(real & is_weekday_index(F.col("day"))).alias("weekday_real"),
+    ).withColumn("points", ((F.col("tl") - F.col("t0")) / F.lit(MINUTE_US)).cast("long") + 1)
+    return per.withColumn("weekday_points", weekday_points(F.col("t0"), F.col("points")))
+
+
 def gap_summary(bars: DataFrame) -> DataFrame:
     """Full-grid statistics per series, weekends included: first and last grid point,
     expected points, actual (open present) and filled (flagged) points."""
-    og = on_grid(bars)
-    per = og.groupBy(*KEYS).agg(
-        F.min("t0").alias("t0"), F.min("tl").alias("tl"), _count_if(F.col("open").isNotNull()).alias("actual")
-    )
-    expected = ((F.col("tl") - F.col("t0")) / F.lit(MINUTE_US)).cast("long") + 1
-    return per.select(
+    return _grid_counts(bars).select(
         *KEYS, from_micros(F.col("t0")).alias("earliest"), from_micros(F.col("tl")).alias("latest"),
-        expected.alias("expected"), F.col("actual"), (expected - F.col("actual")).alias("filled"),
+        F.col("points").alias("expected"), F.col("real").alias("actual"), (F.col("points") - F.col("real")).alias("filled"),
     )
 
 
@@ -64,10 +70,9 @@ def delivered_points(bars: DataFrame) -> DataFrame:
 
 def dataset_composition(bars: DataFrame) -> DataFrame:
     """Total, real and filled delivered rows per series."""
-    return delivered_points(bars).groupBy(*KEYS).agg(
-        F.count(F.lit(1)).alias("total_rows"),
-        _count_if(~F.col("missing_bar")).alias("real_rows"),
-        _count_if(F.col("missing_bar")).alias("filled_rows"),
+    return _grid_counts(bars).where(F.col("weekday_points") > 0).select(
+        *KEYS, F.col("weekday_points").alias("total_rows"), F.col("weekday_real").alias("real_rows"),
+        (F.col("weekday_points") - F.col("weekday_real")).alias("filled_rows"),
     )
 
 
@@ -88,21 +93,30 @@ def edge_timestamps(bars: DataFrame) -> DataFrame:
 def dataset_metadata(bars: DataFrame, note: str = DEFAULT_NOTE) -> DataFrame:
     """The metadata record per delivered series: coverage from/to (full-grid bounds,
     before weekends are removed), total rows, synthetic bars and the note."""
-    gs = gap_summary(bars)
-    comp = dataset_composition(bars)
-    return comp.join(gs, KEYS).select(
-        *KEYS, iso_utc(F.col("earliest")).alias("from"), iso_utc(F.col("latest")).alias("to"),
-        F.col("total_rows"), F.col("filled_rows").alias("missing_bars"), F.lit(note).alias("note"),
+    return _grid_counts(bars).where(F.col("weekday_points") > 0).select(
+        *KEYS, iso_utc(from_micros(F.col("t0"))).alias("from"), iso_utc(from_micros(F.col("tl"))).alias("to"),
+        F.col("weekday_points").alias("total_rows"),
+        (F.col("weekday_points") - F.col("weekday_real")).alias("missing_bars"), F.lit(note).alias("note"),
     )
 
 
 def daily_coverage(bars: DataFrame) -> DataFrame:
-    """Per series and UTC weekday: delivered rows, real rows and filled rows."""
-    return delivered_points(bars).groupBy(*KEYS, "gday").agg(
-        F.count(F.lit(1)).alias("rows"),
-        _count_if(~F.col("missing_bar")).alias("real_rows"),
-        _count_if(F.col("missing_bar")).alias("filled_rows"),
-    ).select(*KEYS, F.date_from_unix_date(F.col("gday").cast("int")).alias("day"), "rows", "real_rows", "filled_rows")
+    """Per series and UTC weekday: delivered rows, real rows and filled rows. Days come
+    from the grid bounds, real rows from one count per series and day."""
+    grid = on_grid(bars).groupBy(*KEYS, "day").agg(
+        F.min("t0").alias("t0"), F.min("tl").alias("tl"), _count_if(F.col("open").isNotNull()).alias("real_rows")
+    )
+    span = grid.groupBy(*KEYS).agg(F.min("t0").alias("t0"), F.min("tl").alias("tl"))
+    days = span.withColumn("day", F.explode(F.sequence(day_index(F.col("t0")), day_index(F.col("tl")))))
+    points = ((F.col("tl") - F.col("t0")) / F.lit(MINUTE_US)).cast("long") + 1
+    rows = days.where(is_weekday_index(F.col("day"))).select(
+        *KEYS, "day", points_in_day(F.col("t0"), points, F.col("day")).alias("rows")
+    )
+    real = F.coalesce(F.col("real_rows"), F.lit(0).cast("long"))
+    return rows.join(grid.select(*KEYS, "day", "real_rows"), [*KEYS, "day"], "left").select(
+        *KEYS, F.date_from_unix_date(F.col("day").cast("int")).alias("day"), "rows",
+        real.alias("real_rows"), (F.col("rows") - real).alias("filled_rows"),
+    )
 
 
 def full_day_gaps(bars: DataFrame) -> DataFrame:
@@ -292,7 +306,7 @@ def stage_counts(bar_extracts: DataFrame, bars: DataFrame) -> DataFrame:
     one row per series, so the joins are small."""
     raw = bar_extracts.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("raw_rows"))
     ok = (
-        with_parsed_time(distinct_lines(bar_extracts)).where(F.col("status") == "ok")
+        distinct_lines(with_parsed_time(bar_extracts).where(F.col("status") == "ok").select(*LINE_KEY, *KEYS))
         .groupBy(*KEYS).agg(F.count(F.lit(1)).alias("ok_lines"))
     )
     clean = bars.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("bars"))

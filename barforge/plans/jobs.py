@@ -54,11 +54,17 @@ def aligned_bars(spark: SparkSession, folder: str) -> DataFrame:
     return grid.aligned_bars(_bars(load_landing(spark, folder)))
 
 
-def build_dataset(spark: SparkSession, folder: str) -> DataFrame:
-    """The delivered dataset: gap-filled, flagged, weekday-only one-minute bars per series."""
+def _dataset(spark: SparkSession, folder: str) -> DataFrame:
     return grid.build_dataset(_bars(load_landing(spark, folder)))
 
 
+def build_dataset(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The delivered dataset: gap-filled, flagged, weekday-only one-minute bars per series.
+    Written as one CSV file per series and returned as stored."""
+    root = root or fresh_folder(spark, "dataset")
+    return publish.dataset_round_trip(spark, _dataset(spark, folder), root)
+
+
 def build_dataset_no_fill(spark: SparkSession, folder: str) -> DataFrame:
     """The delivered dataset with gaps left empty (still flagged)."""
     return grid.build_dataset(_bars(load_landing(spark, folder)), fill="none")
@@ -118,10 +124,17 @@ def metadata_json(spark: SparkSession, folder: str, note: str = DEFAULT_NOTE) ->
     return meta.select(*SERIES, text.metadata_json(text.meta_columns()).alias("json"))
 
 
-def gap_summary_text(spark: SparkSession, folder: str, note: str = DEFAULT_NOTE) -> DataFrame:
-    """The human-readable gap summary report of each delivered series."""
-    meta = dataset_metadata(spark, folder, note)
-    return meta.select(*SERIES, text.gap_summary_text(text.meta_columns()).alias("summary"))
+def gap_summary_text(
+    spark: SparkSession, folder: str, note: str = DEFAULT_NOTE, root: str | None = None
+) -> DataFrame:
+    """The human-readable gap summary report of each delivered series, also written as
+    one text file per series."""
+    cols = text.meta_columns()
+    reports = dataset_metadata(spark, folder, note).select(
+        *SERIES, text.gap_summary_text(cols).alias("summary"), text.gap_summary_body(cols).alias("body")
+    ).checkpoint()
+    store.write_text(reports, root or fresh_folder(spark, "summary"), "summary", "body")
+    return reports.drop("body")
 
 
 def daily_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,17 +164,20 @@ def filled_volume_inflation(spark: SparkSession, folder: str) -> DataFrame:
 
 def synthetic_bars(spark: SparkSession, folder: str, synthetic: bool = True) -> DataFrame:
     """Only the synthetic (or only the real) rows of the delivered dataset."""
-    return quality.synthetic_bars(build_dataset(spark, folder), synthetic)
+    return quality.synthetic_bars(_dataset(spark, folder), synthetic)
 
 
 def preview_bars(spark: SparkSession, folder: str, n: int = 2) -> DataFrame:
     """The first ``n`` delivered rows of each series."""
-    return quality.preview_bars(build_dataset(spark, folder), n)
+    return quality.preview_bars(_dataset(spark, folder), n)
 
 
-def missing_timestamps(spark: SparkSession, folder: str) -> DataFrame:
-    """Every grid minute without a real open price, weekends included, as ISO text."""
-    return quality.missing_timestamps(_bars(load_landing(spark, folder)))
+def missing_timestamps(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Every grid minute without a real open price, weekends included, as ISO text.
+    Written as one list per series and returned as stored."""
+    root = root or fresh_folder(spark, "missing")
+    store.write_missing_list(quality.missing_timestamps(_bars(load_landing(spark, folder))), root)
+    return store.read_lines(spark, root, "missing_list").withColumnRenamed("value", "timestamp")
 
 
 def ohlc_violations(spark: SparkSession, folder: str) -> DataFrame:
@@ -260,11 +276,11 @@ def file_line_profile(spark: SparkSession, folder: str) -> DataFrame:
     return landing.file_line_profile(land.bar_extracts, land.extract_files)
 
 
-def resume_extraction(spark: SparkSession, folder: str) -> DataFrame:
+def resume_extraction(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Chunks still lacking a complete file, with the next attempt number; the new
-    attempts are recorded in a stored copy of the landing log first."""
+    attempts are recorded in a copy of the landing log kept under ``root`` first."""
     land = load_landing(spark, folder)
-    return extract.record_resume_attempts(spark, land.extract_files, fresh_folder(spark, "resume"))
+    return extract.record_resume_attempts(spark, land.extract_files, root or fresh_folder(spark, "resume"))
 
 
 # Extraction ranges and fetches ---------------------------------------------------
@@ -292,7 +308,7 @@ def extract_bars(spark: SparkSession, folder: str, **request) -> DataFrame:
 def extract_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Raw CSV files per series and extraction range, and what was stored."""
     land = load_landing(spark, folder)
-    return extract.extract_segments(spark, clean_bars(spark, folder), land.extract_ranges,
+    return extract.extract_segments(spark, _bars(land), land.extract_ranges,
                                     fresh_folder(spark, "segments"))
 
 
@@ -324,16 +340,14 @@ def bid_ask_spread(spark: SparkSession, folder: str) -> DataFrame:
 
 def major_close_panel(spark: SparkSession, folder: str) -> DataFrame:
     """Wide panel of the six majors' delivered bid closes per feed and minute."""
-    return market.major_close_panel(build_dataset(spark, folder))
+    majors = market.major_bids(_clean(load_landing(spark, folder)))
+    return market.major_close_panel(grid.build_dataset(grid.materialise(majors)))
 
 
 def series_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Every delivered series with instrument attributes, coverage and real share."""
     land = load_landing(spark, folder)
-    bars = _bars(land)
-    return market.series_catalog(
-        quality.dataset_composition(bars), quality.dataset_metadata(bars), land.instruments
-    )
+    return market.series_catalog(quality.dataset_metadata(_bars(land)), land.instruments)
 
 
 def pair_coverage_approx(spark: SparkSession, folder: str) -> DataFrame:
@@ -363,13 +377,14 @@ def check_artifacts(spark: SparkSession, folder: str) -> DataFrame:
 def validate_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """Publish, then check every series' stored deliverables."""
     root = fresh_folder(spark, "publish")
-    report = publish.publish_deliverables(spark, _clean(load_landing(spark, folder)), root)
-    return publish.validate_dataset(spark, root, expected_missing=report.select(*SERIES, "missing_lines"))
+    bars = _bars(load_landing(spark, folder))
+    publish.publish_deliverables(spark, bars, root, materialised=True)
+    return publish.validate_dataset(spark, root, expected_missing=publish.expected_lists(bars))
 
 
 def dataset_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Write the delivered dataset as per-series CSV and read it back."""
-    return publish.dataset_round_trip(spark, build_dataset(spark, folder), fresh_folder(spark, "round_trip"))
+    return publish.dataset_round_trip(spark, _dataset(spark, folder), fresh_folder(spark, "round_trip"))
 
 
 def upsert_corrections(spark: SparkSession, folder: str, cutoff=None, root: str | None = None) -> DataFrame:
@@ -382,7 +397,7 @@ def upsert_corrections(spark: SparkSession, folder: str, cutoff=None, root: str
     lines = ingest.typed_lines(land.bar_extracts, land.extract_files, distinct=False)
     base = clean.resolve_duplicates(lines.where(F.col("landed_at") <= F.lit(cutoff).cast("timestamp")))
     store.write_dataset(grid.build_dataset(grid.materialise(base)), root)
-    changes = refresh.upsert_changes(land, cutoff).checkpoint()
+    changes = refresh.upsert_changes(land, store.read_dataset(spark, root), cutoff).checkpoint()
     refresh.apply_changes(spark, root, changes)
     return changes
 
@@ -392,10 +407,9 @@ def rolling_window_refresh(spark: SparkSession, folder: str, as_of=None, days: i
     return refresh.rolling_window_refresh(load_landing(spark, folder), as_of, days)
 
 
-def daily_refresh(spark: SparkSession, folder: str, root: str | None = None, cutoff=None) -> DataFrame:
+def daily_refresh(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """The scheduled run, ending in a validation of every series."""
-    root = root or fresh_folder(spark, "daily")
-    return refresh.daily_refresh(spark, load_landing(spark, folder), root, cutoff)
+    return refresh.daily_refresh(spark, load_landing(spark, folder), root or fresh_folder(spark, "daily"))
 
 
 # Matches the table of landed lines, be it one file or a folder of part files. A stream

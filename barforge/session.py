@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
@@ -37,3 +37,28 @@ def shared_folder(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, unused sub-folder of the shared folder for one run of ``name``."""
     return f"{shared_folder(spark)}/barforge/{name}/{uuid.uuid4().hex}"
+
+
+# Folders of intermediate tables that this process has written.
+_intermediate: list[str] = []
+
+
+def store_intermediate(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as a Parquet table in a fresh folder, and read back."""
+    spark = df.sparkSession
+    path = fresh_folder(spark, name)
+    _intermediate.append(path)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def drop_intermediate(spark: SparkSession) -> int:
+    """Delete the intermediate tables this process has written so far and return how
+    many there were. Call it once the results built on them are stored: DataFrames that
+    jobs returned earlier can no longer be computed afterwards."""
+    dropped = 0
+    while _intermediate:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_intermediate.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        dropped += 1
+    return dropped

@@ -12,6 +12,8 @@ leaves other series untouched.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,47 +76,58 @@ def write_text(rows: DataFrame, root: str, kind: str, column: str) -> None:
     _write(_per_series(out, kind, []), root, "text")
 
 
-def _reader(spark: SparkSession, root: str, fields: list[T.StructField]):
-    """A reader of ``fields`` and the series columns. The latter come from folder names
-    and are text, whatever they look like: source 007 is not the number 7."""
-    series = [T.StructField(c, T.StringType()) for c in SERIES]
-    return spark.read.option("basePath", root.rstrip("/")).schema(T.StructType(fields + series))
+def blank_missing_list(series: DataFrame, root: str) -> None:
+    """Replace the stored list of each of ``series`` by a blank one: a folder is only
+    rewritten when rows arrive for it, so a list whose gaps have all been filled
+    would otherwise stay. Readers and the listing count a blank file as no list."""
+    write_missing_list(series.select(*SERIES, F.lit("").alias("timestamp")), root)
 
 
-def read_dataset(spark: SparkSession, root: str, missing_ok: bool = False) -> DataFrame:
-    """The stored datasets with a declared schema; series columns come from folder names.
-    With ``missing_ok``, a root holding no dataset yet reads as an empty table."""
+def read_or_empty(spark: SparkSession, fields: list[T.StructField], read: Callable[[T.StructType], DataFrame]) -> DataFrame:
+    """``read(schema)``, or an empty table of ``fields`` where nothing is stored yet."""
+    schema = T.StructType(fields)
     try:
-        df = _reader(spark, root, list(DATASET_FILE.fields)).option("header", "true").csv(artifact_glob(root, "dataset"))
-    except AnalysisException:
-        if not missing_ok:
+        return read(schema)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        fields = [T.StructField(c, T.StringType()) for c in SERIES] + list(DATASET_FILE.fields)
-        df = spark.createDataFrame([], T.StructType(fields))
-    return df.select(*SERIES, *DATASET_COLUMNS)
+        return spark.createDataFrame([], schema)
 
 
-def read_lines(spark: SparkSession, root: str, kind: str, missing_ok: bool = False) -> DataFrame:
-    """Raw text lines of one artifact kind, with the series columns. With
-    ``missing_ok``, no stored file of that kind reads as an empty table."""
-    try:
-        return _reader(spark, root, [T.StructField("value", T.StringType())]).text(artifact_glob(root, kind)).select(*SERIES, "value")
-    except AnalysisException:
-        if not missing_ok:
-            raise
-        fields = [T.StructField(c, T.StringType()) for c in (*SERIES, "value")]
-        return spark.createDataFrame([], T.StructType(fields))
+def _read(spark: SparkSession, root: str, kind: str, fmt: str, fields: list[T.StructField], **options: str) -> DataFrame:
+    """Stored files of one artifact kind with a declared schema; none reads as an empty
+    table. Series and artifact come from folder names and are text, whatever they look
+    like: source 007 is not the number 7."""
+    keys = [T.StructField(c, T.StringType()) for c in (*SERIES, "artifact")]
+    reader = spark.read.option("basePath", root.rstrip("/")).options(**options).format(fmt)
+    return read_or_empty(spark, fields + keys, lambda schema: reader.schema(schema).load(artifact_glob(root, kind)))
+
+
+def read_dataset(spark: SparkSession, root: str) -> DataFrame:
+    """The stored datasets."""
+    return _read(spark, root, "dataset", "csv", list(DATASET_FILE.fields), header="true").select(*SERIES, *DATASET_COLUMNS)
+
+
+def read_lines(spark: SparkSession, root: str, kind: str) -> DataFrame:
+    """Raw text lines of one artifact kind, with the series columns; blank ones left out."""
+    lines = _read(spark, root, kind, "text", [T.StructField("value", T.StringType())])
+    return lines.where(F.trim(F.col("value")) != "").select(*SERIES, "value")
 
 
-def read_metadata(spark: SparkSession, root: str, missing_ok: bool = False) -> DataFrame:
+def read_metadata(spark: SparkSession, root: str) -> DataFrame:
     """The stored metadata records, parsed with a declared schema into ``meta``
     (kept apart from the folder's series columns, so both can be compared)."""
-    lines = read_lines(spark, root, "metadata", missing_ok).where(F.trim(F.col("value")) != "")
+    lines = read_lines(spark, root, "metadata")
     return lines.select(*SERIES, F.from_json(F.col("value"), METADATA_FILE).alias("meta"))
 
 
 def list_artifacts(spark: SparkSession, root: str) -> DataFrame:
-    """Files stored under ``root``: series, artifact kind, path and size. File contents
-    are not read; hidden and marker files are skipped by the listing."""
-    files = spark.read.format("binaryFile").load(root.rstrip("/"))
-    return files.select(*SERIES, "artifact", "path", "length")
+    """Files stored under ``root`` that hold more than a line break: series, artifact
+    kind, path and size. File contents are not read; hidden and marker files are
+    skipped by the listing."""
+    fields = [
+        T.StructField("path", T.StringType()), T.StructField("modificationTime", T.TimestampType()),
+        T.StructField("length", T.LongType()), T.StructField("content", T.BinaryType()),
+    ]
+    files = _read(spark, root, "*", "binaryFile", fields)
+    return files.where(F.col("length") > 1).select(*SERIES, "artifact", "path", "length")

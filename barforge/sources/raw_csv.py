@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barforge.schema import VALUES
+from barforge.schema import BAR_EXTRACTS, SERIES, VALUES
+from barforge.sources.deliverables import read_or_empty
 
 # Header names of the accepted layouts, in column order.
 HEADERS = (
@@ -43,9 +44,11 @@ def _named(name: F.Column) -> F.Column:
     return F.create_map(*[F.lit(x) for pair in known.items() for x in pair])[F.trim(name)]
 
 
-def _cells(reader: DataFrameReader, paths: str | list[str]) -> DataFrame:
-    """All rows of the files as text cells, in file order (``line_no``), and whether a row is a header."""
-    rows = reader.schema(_TEXT).option("header", "false").option("mode", "PERMISSIVE").csv(paths)
+def _cells(reader: DataFrameReader, paths: str | list[str], folders: tuple[str, ...] = ()) -> DataFrame:
+    """All rows of the files as text cells, in file order (``line_no``), and whether a row
+    is a header. Columns named in ``folders`` come from folder names, as text."""
+    schema = T.StructType(_TEXT.fields + [T.StructField(c, T.StringType()) for c in folders])
+    rows = reader.schema(schema).option("header", "false").option("mode", "PERMISSIVE").csv(paths)
     return rows.withColumns({
         "path": F.col("_metadata.file_path"), "line_no": F.monotonically_increasing_id(), "is_header": _is_header(),
     })
@@ -126,16 +129,23 @@ def _tree(root: str) -> str:
 def read_raw_tree(spark: SparkSession, root: str) -> DataFrame:
     """Raw range files stored as ``{root}/source=../side=../pair=../segment=../``
     (as the range writer lays them out) as ``bar_extracts``-shaped rows; the series
-    comes from the folder names."""
+    comes from the folder names. A root without files has no rows."""
     reader = spark.read.option("basePath", root.rstrip("/"))
-    return _lines(_cells(reader, _tree(root)), *[F.col(c) for c in ("source", "pair", "side")])
+
+    def read(_: T.StructType) -> DataFrame:
+        return _lines(_cells(reader, _tree(root), SERIES), *[F.col(c) for c in SERIES])
+
+    return read_or_empty(spark, BAR_EXTRACTS.fields, read)
 
 
 def raw_tree_log(spark: SparkSession, root: str) -> DataFrame:
     """The landing log of a raw range tree, from its storage listing."""
-    files = spark.read.format("binaryFile").option("basePath", root.rstrip("/")).load(_tree(root))
+    fields = [T.StructField("path", T.StringType()), T.StructField("modificationTime", T.TimestampType()),
+              T.StructField("length", T.LongType()), *[T.StructField(c, T.StringType()) for c in (*SERIES, "segment")]]
+    reader = spark.read.format("binaryFile").option("basePath", root.rstrip("/"))
+    files = read_or_empty(spark, fields, lambda _: reader.load(_tree(root)))
     return files.select(
-        file_key(F.col("path")).alias("file_id"), "source", "pair", "side", "segment",
+        file_key(F.col("path")).alias("file_id"), *[F.col(c).cast("string").alias(c) for c in (*SERIES, "segment")],
         F.lit(None).cast("timestamp").alias("chunk_start"), F.lit(None).cast("timestamp").alias("chunk_end"),
         F.lit("extract").alias("kind"), F.lit(1).alias("attempt"), F.lit("complete").alias("status"),
         F.col("modificationTime").alias("landed_at"), F.col("path").alias("file_name"),

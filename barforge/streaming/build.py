@@ -106,7 +106,7 @@ def stream_hourly_completeness(spark: SparkSession, lines: DataFrame, extract_fi
         _write_batch(per, minutes_path, batch_id)
 
     _run(rows, handle, f"{root}/_checkpoint")
-    stored = spark.read.parquet(minutes_path)
+    stored = spark.read.schema(rows.schema).parquet(minutes_path)
     per_minute = stored.groupBy(*KEYS, "hour", "ts").agg(F.max("on_time").alias("on_time"))
     return per_minute.groupBy(*KEYS, "hour").agg(
         F.count(F.when(F.col("on_time"), F.lit(1))).alias("bars_on_time"),

@@ -7,10 +7,13 @@ import os
 
 from pyspark.sql import functions as F
 
+from barforge import session
 from barforge.operators import landing
-from barforge.plans import extract, refresh
+from barforge.plans import extract, jobs, refresh
 from barforge.schema import EXTRACT_FILES
 from barforge.sources.tables import load_landing
+from builders import landing as landing_tables
+from builders import line, rows, utc
 from helpers import data_dir
 
 
@@ -28,6 +31,37 @@ def test_resume_records_each_attempt_once(spark, scratch):
     assert got == want
 
 
+def test_resume_records_the_attempt_after_a_failed_one(spark, scratch):
+    def attempt(number):
+        return (number, "feed000", "EURUSD", "bid", "seg", utc(2021, 1, 1), utc(2021, 1, 1, 23, 59), "extract", number,
+                "failed", None, None, None, None)
+
+    for landed in ([attempt(1)], [attempt(1), attempt(2)]):
+        log = landing_tables(spark, [line(1, 1, "2021-01-01 10:00:00", 1.0)], files=landed).extract_files
+        extract.record_resume_attempts(spark, log, scratch)
+    stored = spark.read.schema(EXTRACT_FILES).parquet(os.path.join(scratch, "extract_files"))
+    assert rows(stored, "attempt", "status") == [(1, "failed"), (2, "failed"), (2, "requested"), (3, "requested")]
+
+
+def test_jobs_that_read_back_what_they_store_accept_no_landed_line(spark, scratch):
+    source = load_landing(spark, data_dir("sf0.001"))
+    source.bar_extracts.limit(0).write.parquet(os.path.join(scratch, "bar_extracts.parquet"))
+    for name in ("extract_files", "extract_ranges", "instruments"):
+        getattr(source, name).write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    for job in (jobs.ingest_extracts, jobs.build_dataset, jobs.missing_timestamps, jobs.rebuild_from_raw_segments,
+                jobs.check_artifacts, jobs.validate_dataset, jobs.upsert_corrections, jobs.daily_refresh,
+                jobs.stream_build_dataset, jobs.stream_hourly_completeness):
+        assert job(spark, scratch).isEmpty(), job.__name__
+
+
+def test_finished_runs_can_drop_their_intermediate_tables(spark):
+    session.drop_intermediate(spark)
+    stored = session.store_intermediate(spark.range(3), "numbers")
+    path = stored.inputFiles()[0].removeprefix("file://")
+    assert os.path.exists(path)
+    assert session.drop_intermediate(spark) == 1 and not os.path.exists(path)
+
+
 def test_ingest_rerun_never_duplicates(spark, scratch):
     land = load_landing(spark, data_dir("sf0.01"))
     first = refresh.write_ingested(spark, land, scratch).count()
