@@ -36,14 +36,15 @@ class WordwiseEncoder:
 
     Such a tokenizer splits before every single space between words and never merges
     across that split, so the ids of a text are those of its pieces ``" word"`` in
-    a row. Texts with longer runs of spaces are encoded whole.
+    a row. Texts with longer runs of spaces are encoded whole, and so are texts that hold
+    one of the tokenizer's added tokens, as white space before it is split differently.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         size = self._tokenizer.get_vocab_size()
         self.bits = max(1, (size - 1).bit_length())
         self._starts = np.array([(self._tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(size)])
@@ -65,7 +66,7 @@ class WordwiseEncoder:
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""
         first, *rest = text.split(" ")
-        if "" in rest:
+        if "" in rest or any(token in text for token in self._added):
             return self._plain(text).tobytes()
         if new := set(rest).difference(self._known):
             if len(self._known) > KNOWN_WORDS:

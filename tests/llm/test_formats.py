@@ -28,6 +28,8 @@ def test_token_file_round_trip(spark, scratch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE)
     plain = Tokenizer.from_file(path)
     texts = {3: "It's one  two\n three ", 1: " lead\tÀ é", 2: None, 7: "", 5: "word " * 500 + " x \n y", 6: "don't  "}
+    added = "end <|endoftext|> next", "in<|endoftext|>side a word", "<|endoftext|>", "two  <|endoftext|>  spaces", "line\n <|endoftext|>\n end", "next to all"
+    texts |= dict(enumerate(added, 10))
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     token_files.write_token_file(docs, f"{scratch}/tokens", path)
     start = 0
