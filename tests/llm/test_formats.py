@@ -66,6 +66,18 @@ def test_chats(spark):
     assert rows[4]["rendered"] == "<|assistant|>\nStill fine.\nVery fine."
 
 
+def test_long_chats_follow_one_path(spark):
+    """Made-up long chats: one turn at a seam and one long run of turns across another have no marker."""
+    turns = [("User: " if i % 2 else "Assistant: ") + f"turn {i}" for i in range(900)]
+    turns[255] = "turn 255"
+    turns[490:540] = [f"turn {i}" for i in range(490, 540)]
+    silent = [*["and so on"] * 600, "Assistant: done"]
+    pieces = [(c, i, t) for c, chat in ((1, turns), (2, silent), (None, turns[:300]), (3, turns[:9])) for i, t in enumerate(chat)]
+    rows = transcripts.format_chats(spark.createDataFrame(pieces, "conv_id long, piece int, text string")).orderBy("piece").collect()
+    for c, chat in ((1, turns), (2, silent), (None, turns[:300]), (3, turns[:9])):
+        assert [r["role"] for r in rows if r["conv_id"] == c] == [transcripts.ROLES[i] for i in transcripts.viterbi(chat)]
+
+
 def test_secrets(spark):
     """Made-up credentials among long words and paths."""
     rng = np.random.default_rng(4)
