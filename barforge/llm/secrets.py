@@ -1,9 +1,9 @@
 """Secret scans: find candidate credentials and let a random forest drop false alarms.
 
 Any long unbroken run of key characters is a candidate. The forest judges it by its
-length, its changes between kinds of characters, how much of it reads like the corpus'
-own words, whether it looks like a path, and the words before it. It is trained on
-labelled findings.
+length, its changes between kinds of characters, how much of it consists of the corpus'
+own frequent words, whether it looks like a path, and the words before it. It is trained
+on labelled findings.
 """
 
 from __future__ import annotations
@@ -18,35 +18,57 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barforge.llm.common import lower_ascii
+
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=\-]{16,}")
 BEFORE = 24  # characters before a candidate that count as its neighbours
 HINTS = re.compile(r"token|secret|passw|pwd|api|key|auth|credential", re.I)
+WORDS = 20_000  # frequent words that candidates are compared with, at most
+LONGEST = 15  # letters of such a word; candidates are longer
 SAMPLE = 50_000  # labelled findings that the forest is fitted on, at most
 TREES, DEPTH, SEED = 40, 8, 5
 
 _KINDS = str.maketrans({**dict.fromkeys("abcdefghijklmnopqrstuvwxyz", "a"), **dict.fromkeys("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "A"), **dict.fromkeys("0123456789", "0")})
 
 
-def describe(secret: str, before: str) -> list[float]:
+def common_words(docs: DataFrame) -> frozenset[str]:
+    """The most frequent words of ``docs`` (text), in lower case. Only words that stand alone
+    count, so that no part of a candidate becomes one."""
+    word = rf"(?<![\p{{L}}0-9+/_=\-])[a-z]{{3,{LONGEST}}}+(?![\p{{L}}0-9+/_=\-])"
+    found = docs.select(F.explode(F.regexp_extract_all(lower_ascii(F.col("text")), F.lit(word), F.lit(0))).alias("word"))
+    return frozenset(r["word"] for r in found.groupBy("word").count().orderBy(F.desc("count"), "word").limit(WORDS).collect())
+
+
+def _covered(secret: str, words: frozenset[str]) -> int:
+    """How many characters of a candidate can be covered by words side by side."""
+    secret, most = secret.lower(), [0]
+    for end in range(1, len(secret) + 1):
+        most.append(max([most[-1], *(most[a] + end - a for a in range(max(0, end - LONGEST), end - 2) if secret[a:end] in words)]))
+    return most[-1]
+
+
+def describe(secret: str, before: str, words: frozenset[str]) -> list[float]:
     """The features of one candidate."""
     kinds, n = secret.translate(_KINDS), len(secret)
     changes = sum(a != b for a, b in zip(kinds, kinds[1:]))
     shares = [secret.count(c) / n for c in set(secret)]
-    words = re.findall(r"[A-Z]?[a-z]{3,}", secret)
     return [
         n, changes / n, kinds.count("0") / n, kinds.count("A") / n, -sum(p * math.log2(p) for p in shares),
-        sum(map(len, words)) / n, float(secret.count("/") + secret.count("-") + secret.count("_")),
+        _covered(secret, words) / n, float(secret.count("/") + secret.count("-") + secret.count("_")),
         float(bool(HINTS.search(before))), float(before.rstrip()[-1:] in ("=", ":", '"', "'")),
     ]
 
 
-def candidates(docs: DataFrame) -> DataFrame:
+def candidates(docs: DataFrame, words: frozenset[str] | None = None) -> DataFrame:
     """All candidates in ``docs`` (doc_id, text): doc_id, start (character), secret, before
-    (the text just before it) and features. Null texts have none."""
+    (the text just before it) and features. Null texts have none. ``words`` are those of
+    ``common_words``, by default of ``docs``."""
+    words = common_words(docs) if words is None else words
+
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [
-                (doc_id, m.start(), m[0], before := text[max(0, m.start() - BEFORE) : m.start()], describe(m[0], before))
+                (doc_id, m.start(), m[0], before := text[max(0, m.start() - BEFORE) : m.start()], describe(m[0], before, words))
                 for doc_id, text in zip(batch.doc_id, batch.text) for m in CANDIDATE.finditer(text)
             ]
             yield pd.DataFrame(rows, columns=["doc_id", "start", "secret", "before", "features"]).astype({"doc_id": "Int64"})
@@ -62,10 +84,10 @@ def train(findings: DataFrame) -> RandomForestClassificationModel:
     return forest.fit(chosen.select(array_to_vector("features").alias("vector"), F.col("label").cast("double")))
 
 
-def find_secrets(docs: DataFrame, model: RandomForestClassificationModel, least: float = 0.5) -> DataFrame:
+def find_secrets(docs: DataFrame, model: RandomForestClassificationModel, least: float = 0.5, words: frozenset[str] | None = None) -> DataFrame:
     """The candidates that the forest takes for secrets: doc_id, start, length, score and the
-    secret with all but its first four characters masked."""
-    judged = model.transform(candidates(docs).withColumn("vector", array_to_vector("features")))
+    secret with all but its first four characters masked. ``words`` as in ``candidates``."""
+    judged = model.transform(candidates(docs, words).withColumn("vector", array_to_vector("features")))
     length = F.length("secret")
     masked = F.concat(F.substring("secret", 1, 4), F.repeat(F.lit("*"), length - 4))
     scored = judged.select("doc_id", "start", length.alias("length"), vector_to_array("probability")[1].alias("score"), masked.alias("masked"))

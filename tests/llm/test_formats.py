@@ -88,3 +88,10 @@ def test_secrets(spark):
     found = secrets.find_secrets(docs, secrets.train(findings.where("doc_id < 40"))).collect()
     assert {r["doc_id"] for r in found} == {i for i in range(60) if i % 2}
     assert all(set(r["masked"][4:]) == {"*"} for r in found)
+
+
+def test_only_known_words_cover_a_candidate(spark):
+    """The key is made up for the test."""
+    docs = spark.createDataFrame([(1, "a local network, address Translation"), (2, "NetworkAddressTranslation"), (3, "qzxkvjwpbnmtrlghdfs")], "doc_id long, text string")
+    assert secrets.common_words(docs) == {"local", "network", "address", "translation"}
+    assert {r["doc_id"]: r["features"][5] for r in secrets.candidates(docs).collect()} == {2: 1.0, 3: 0.0}
