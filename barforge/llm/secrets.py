@@ -18,7 +18,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barforge.llm.common import lower_ascii
+from barforge.llm.common import lower_ascii, stored
 
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=\-]{16,}")
 BEFORE = 24  # characters before a candidate that count as its neighbours
@@ -78,10 +78,17 @@ def candidates(docs: DataFrame, words: frozenset[str] | None = None) -> DataFram
 
 
 def train(findings: DataFrame) -> RandomForestClassificationModel:
-    """Fit the forest on labelled findings (features, label 0 or 1), SAMPLE of them at most."""
-    chosen = findings.where("label is not null").orderBy(F.xxhash64("features")).limit(SAMPLE)
+    """Fit the forest on labelled findings (features, label 0 or 1), SAMPLE different ones at
+    most. Each label gets half of the sample, or more if the other has fewer."""
+    different = stored(findings.where("label is not null").select("features", F.col("label").cast("double")).distinct(), "findings")
+    sizes = {r["label"]: r["count"] for r in different.groupBy("label").count().collect()}
+    parts = [
+        different.where(F.col("label") == label).orderBy(F.xxhash64("features")).limit(max(SAMPLE // 2, SAMPLE - sizes.get(1 - label, 0)))
+        for label in (0, 1)
+    ]
+    chosen = parts[0].union(parts[1])
     forest = RandomForestClassifier(featuresCol="vector", numTrees=TREES, maxDepth=DEPTH, seed=SEED)
-    return forest.fit(chosen.select(array_to_vector("features").alias("vector"), F.col("label").cast("double")))
+    return forest.fit(chosen.select(array_to_vector("features").alias("vector"), "label"))
 
 
 def find_secrets(docs: DataFrame, model: RandomForestClassificationModel, least: float = 0.5, words: frozenset[str] | None = None) -> DataFrame:

@@ -95,3 +95,19 @@ def test_only_known_words_cover_a_candidate(spark):
     docs = spark.createDataFrame([(1, "a local network, address Translation"), (2, "NetworkAddressTranslation"), (3, "qzxkvjwpbnmtrlghdfs")], "doc_id long, text string")
     assert secrets.common_words(docs) == {"local", "network", "address", "translation"}
     assert {r["doc_id"]: r["features"][5] for r in secrets.candidates(docs).collect()} == {2: 1.0, 3: 0.0}
+
+
+def test_copies_do_not_fill_the_sample(spark, monkeypatch):
+    """Made-up findings: ten false alarms with a hundred copies each, and twenty secrets."""
+    class Forest:
+        def __init__(self, **settings):
+            pass
+
+        def fit(self, sample):
+            return sorted((r["label"], r["vector"][0]) for r in sample.collect())
+
+    monkeypatch.setattr(secrets, "SAMPLE", 30)
+    monkeypatch.setattr(secrets, "RandomForestClassifier", Forest)
+    alarms, found = [([float(i)], 0) for i in range(10)], [([100.0 + i], 1) for i in range(20)]
+    sample = secrets.train(spark.createDataFrame(alarms * 100 + found, "features array<double>, label int"))
+    assert sample == [(label, x[0]) for x, label in alarms + found]
