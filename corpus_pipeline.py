@@ -26,13 +26,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of documents that are near copies of each other, keep the one with the smallest id.
 
-    Repeated rows of one id count as one document. Documents without an id can't be
-    told apart by it: one of each different text stays.
+    Documents without an id come last. Rows that share an id but not their text are
+    different documents; rows that share both count as one.
     """
-    groups = similarity.link_documents(docs)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.union(docs.where("doc_id is null").dropDuplicates(["text"]))
+    row = F.xxhash64("doc_id", "text")
+    groups = similarity.link_documents(docs.select(row.alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    ids = docs.select(row.alias("_row"), F.struct(F.col("doc_id").isNull(), "doc_id", row.alias("row")).alias("place"))
+    kept = groups.distinct().join(ids, "_row").groupBy("component_id").agg(F.min("place").alias("first"))
+    kept = kept.select(F.col("first.row").alias("_row"))
+    return docs.withColumn("_row", row).join(kept, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
