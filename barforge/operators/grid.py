@@ -76,16 +76,19 @@ def on_grid(bars: DataFrame) -> DataFrame:
     )
 
 
-def carry_scan(rows: DataFrame, fill_cols: tuple[str, ...] = VALUES, end: str | None = "tl") -> DataFrame:
+def carry_scan(
+    rows: DataFrame, fill_cols: tuple[str, ...] = VALUES, end: str | None = "tl", keys: tuple[str, ...] = SERIES
+) -> DataFrame:
     """Per series ordered by ``t``: ``nt``, the time of the next row (or ``end`` plus one
     minute after the last row), and ``f_<c>``, the last non-null value of each fill
-    column at this or an earlier row.
+    column at this or an earlier row. ``keys`` tell series apart.
 
     Rows must carry the chunk key (series, day). Windows run per chunk; a per-chunk
     summary (first time, last non-null value of each column), scanned per series,
     supplies the values across chunk borders.
     """
-    w = Window.partitionBy(*CHUNK).orderBy("t")
+    chunk = [*keys, "day"]
+    w = Window.partitionBy(*chunk).orderBy("t")
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = rows.select(
         "*",
@@ -95,19 +98,19 @@ def carry_scan(rows: DataFrame, fill_cols: tuple[str, ...] = VALUES, end: str |
     # The chunk summary comes from the rows themselves, not from the window output:
     # a partial aggregate shrinks it to one row per chunk before its (small) shuffle,
     # so the rows are shuffled only once, for the window.
-    summary = rows.groupBy(*CHUNK).agg(
+    summary = rows.groupBy(*chunk).agg(
         F.min("t").alias("_first"),
         *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col("t"))).alias(f"_last_{c}") for c in fill_cols],
     )
-    ws = Window.partitionBy(*KEYS).orderBy("day")
+    ws = Window.partitionBy(*keys).orderBy("day")
     before = ws.rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(
-        *CHUNK,
+        *chunk,
         F.lead("_first").over(ws).alias("_next_first"),
         *[F.last(f"_last_{c}", ignorenulls=True).over(before).alias(f"_prev_{c}") for c in fill_cols],
     )
     tail = [F.col(end) + F.lit(MINUTE_US)] if end else []
-    out = local.join(carry, CHUNK).withColumn("nt", F.coalesce(F.col("_nt"), F.col("_next_first"), *tail))
+    out = local.join(carry, chunk).withColumn("nt", F.coalesce(F.col("_nt"), F.col("_next_first"), *tail))
     for c in fill_cols:
         out = out.withColumn(f"f_{c}", F.coalesce(F.col(f"_f_{c}"), F.col(f"_prev_{c}")))
     return out.drop("_nt", "_next_first", *[f"_{p}_{c}" for p in ("f", "prev") for c in fill_cols])
@@ -119,6 +122,13 @@ def scanned_grid(bars: DataFrame) -> DataFrame:
     return carry_scan(on_grid(bars))
 
 
+def traded_bars(bars: DataFrame) -> DataFrame:
+    """The delivered rows that hold a real bar: series, ``day``, ``t`` and the values as
+    delivered. They come from the bars themselves; no grid is generated."""
+    scan = scanned_grid(bars).where(F.col("open").isNotNull() & is_weekday_index(F.col("day")))
+    return scan.select(*CHUNK, "t", *[F.col(f"f_{c}").alias(c) for c in VALUES])
+
+
 def expand_points(scan: DataFrame, weekdays_only: bool) -> DataFrame:
     """Generate the grid points each scanned bar owns: ``k`` = 0 is the bar itself,
     ``k`` > 0 are the following minutes up to ``nt`` (exclusive). Adds ``ts`` and

@@ -1,6 +1,7 @@
 """Every job as a function of ``(spark, folder)``, where ``folder`` holds the landing
 tables as Parquet (``bar_extracts``, ``extract_files``, ``extract_ranges``,
-``instruments``). Each returns a lazy DataFrame; nothing is collected.
+``instruments``). Each returns a DataFrame. Jobs that need a table repeatedly, or whose
+product is a set of files, write it while the DataFrame is built.
 """
 
 from __future__ import annotations
@@ -9,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barforge.functions import text
-from barforge.operators import clean, gaps, grid, ingest, landing, market, quality, segments
+from barforge.operators import (
+    backfill, causes, clean, corrections, gaps, grid, ingest, landing, market, quality, research, segments,
+)
 from barforge.plans import extract, publish, refresh
 from barforge.schema import DEFAULT_NOTE, SERIES, VALUES
-from barforge.session import fresh_folder
+from barforge.session import fresh_folder, store_intermediate
 from barforge.sources import deliverables as store
 from barforge.sources import raw_csv
 from barforge.sources.tables import Landing, load_landing
@@ -355,6 +358,44 @@ def pair_coverage_approx(spark: SparkSession, folder: str) -> DataFrame:
     return market.pair_coverage_approx(clean_bars(spark, folder))
 
 
+def backfilled_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """One delivered dataset per pair and side, gaps of the best feed closed by the others."""
+    return backfill.backfilled_dataset(grid.materialise(backfill.merge_feeds(_bars(load_landing(spark, folder)))))
+
+
+def gap_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """Filled minutes of each delivered series by the cause that explains them."""
+    land = load_landing(spark, folder)
+    return causes.gap_causes(_bars(land), land.extract_files)
+
+
+def correction_impact_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Per correction file, the delivered rows that change when it is merged."""
+    land = load_landing(spark, folder)
+    lines = ingest.typed_lines(land.bar_extracts, land.extract_files, distinct=False)
+    return corrections.correction_impact(lines, land.extract_files)
+
+
+# Research over the delivered dataset ---------------------------------------------
+
+
+def resample_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Five-minute, hourly and daily bars of each delivered series."""
+    return research.resample_bars(grid.traded_bars(_bars(load_landing(spark, folder))))
+
+
+def return_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feed, the correlation of hourly returns of each two pairs."""
+    return research.return_correlations(grid.traded_bars(_bars(load_landing(spark, folder))))
+
+
+def backtest_breakout(spark: SparkSession, folder: str, n: int = 60) -> DataFrame:
+    """The trades of a channel breakout over ``n`` real bars, for each delivered series."""
+    land = load_landing(spark, folder)
+    traded = store_intermediate(grid.traded_bars(_bars(land)), "traded_bars")
+    return research.breakout_trades(traded, land.instruments, n)
+
+
 # Publishing, checking and refreshing --------------------------------------------
 
 

@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from barforge.functions.times import nan_to_null
 from barforge.schema import BAR_EXTRACTS, SERIES, VALUES
+from barforge.session import store_intermediate
 from barforge.sources.deliverables import read_or_empty
 
 # Header names of the accepted layouts, in column order.
@@ -28,6 +30,9 @@ RENAMES = {"UTC": "timestamp", "Open": "open", "High": "high", "Low": "low", "Cl
 
 _TEXT = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(6)])
 
+# Text in quotes may hold commas, line breaks and doubled quotes, and keeps its white space.
+QUOTED = {"multiLine": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
 # The range label a raw file name carries, e.g. ..._raw_2021-01-01_2021-12-31.csv
 SEGMENT_IN_NAME = r"(\d{4}-\d{2}-\d{2}_\d{4}-\d{2}-\d{2})"
 
@@ -151,3 +156,43 @@ def raw_tree_log(spark: SparkSession, root: str) -> DataFrame:
         F.col("modificationTime").alias("landed_at"), F.col("path").alias("file_name"),
         F.lit(None).cast("string").alias("header"), F.col("length").alias("size_bytes"),
     )
+
+
+def merge_raw_files(spark: SparkSession, root: str) -> DataFrame:
+    """All raw files stored as ``{root}/source=../side=../pair=../segment=../`` as one table,
+    a row for each line, with the columns source, pair, side, segment, timestamp and the
+    five values.
+
+    Values are found by the names in each file's first line, whatever their order and
+    whichever of the two accepted spellings they have. A file that lacks one of the six
+    columns stops the read with an error that names it. The time stays the text that the
+    file holds, white space, quotes and line breaks included; empty text, NaN and empty
+    values are null. Equal lines stay separate rows.
+    """
+    folders = [T.StructField(c, T.StringType()) for c in (*SERIES, "segment")]
+    schema = T.StructType(_TEXT.fields + folders)
+    fields = [T.StructField(c, T.StringType()) for c in (*SERIES, "segment", "timestamp")] + [T.StructField(c, T.DoubleType()) for c in VALUES]
+
+    def cells(header: bool) -> DataFrame:
+        reader = spark.read.option("basePath", root.rstrip("/")).options(header=header, **QUOTED)
+        return reader.schema(schema).csv(_tree(root)).withColumn("path", F.col("_metadata.file_path"))
+
+    def read(_: T.StructType) -> DataFrame:
+        names = F.array(*[_named(F.col(c)) for c in _TEXT.names])
+        line = F.monotonically_increasing_id()  # rises within a file, which one task reads from its start
+        headers = cells(header=False).select("path", names.alias("names"), line.alias("line"))
+        headers = store_intermediate(headers.groupBy("path").agg(F.min_by("names", "line").alias("names")), "raw_headers")
+        lacking = headers.where(F.size(F.array_except(F.array(*map(F.lit, HEADERS[0])), "names")) > 0)
+        if paths := [r["path"] for r in lacking.select("path").limit(5).collect()]:
+            raise ValueError(f"raw files without all of the columns {', '.join(HEADERS[0])}: {', '.join(paths)}")
+
+        def value(name: str) -> F.Column:
+            return F.element_at(F.array(*_TEXT.names), F.array_position("names", name).cast("int"))
+
+        time = value("timestamp")
+        return cells(header=True).join(headers, "path").select(
+            *SERIES, "segment", F.when(time != "", time).alias("timestamp"),
+            *[nan_to_null(value(c).try_cast("double")).alias(c) for c in VALUES],
+        )
+
+    return read_or_empty(spark, fields, read)

@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from barforge.operators import clean, grid
 from barforge.plans import jobs
 from barforge.sources import raw_csv
@@ -70,3 +72,37 @@ def test_rebuild_from_raw_segments_equals_build_over_ranges(spark):
     got = jobs.rebuild_from_raw_segments(spark, folder)
     want = duck_rows(folder, jobs.REBUILD_FROM_RAW_SEGMENTS_SQL)
     assert_same_rows(spark_rows(got), want)
+
+
+def _tree(root, side, segment, name, text):
+    folder = os.path.join(root, "source=007", f"side={side}", "pair=EURUSD", f"segment={segment}")
+    os.makedirs(folder, exist_ok=True)
+    with open(os.path.join(folder, name), "w", newline="") as fh:
+        fh.write(text)
+
+
+def test_merge_keeps_text_and_finds_values_by_name(spark, scratch):
+    _tree(scratch, "bid", "a", "1.csv", 'timestamp,open,high,low,close,volume\n 2021-01-04 ,1,2,3,4,5\n"a, ""b""\r\n c",NaN,,3,4,5\n')
+    _tree(scratch, "bid", "a", "2.csv", "UTC,Open,High,Low,Close,Volume\ntimestamp,1,2,3,4,5\ntimestamp,1,2,3,4,5\n")
+    _tree(scratch, "ask", "b", "1.csv", 'Volume,Close,Low,High,Open,UTC\n5,4,3,2,1,""\n')
+    _tree(scratch, "ask", "b", "2.csv", "close,timestamp,volume,low,high,open\n4,x,5,3,2,0.1\n")
+    _tree(scratch, "ask", "b", "3.csv", "UTC,Open,High,Low,Close,Volume\n")
+    got = sorted((tuple(r) for r in raw_csv.merge_raw_files(spark, scratch).collect()), key=str)
+    assert got == sorted([
+        ("007", "EURUSD", "bid", "a", " 2021-01-04 ", 1.0, 2.0, 3.0, 4.0, 5.0),
+        ("007", "EURUSD", "bid", "a", 'a, "b"\r\n c', None, None, 3.0, 4.0, 5.0),
+        *[("007", "EURUSD", "bid", "a", "timestamp", 1.0, 2.0, 3.0, 4.0, 5.0)] * 2,
+        ("007", "EURUSD", "ask", "b", None, 1.0, 2.0, 3.0, 4.0, 5.0),
+        ("007", "EURUSD", "ask", "b", "x", 0.1, 2.0, 3.0, 4.0, 5.0),
+    ], key=str)
+
+
+def test_merge_rejects_a_file_that_lacks_a_column(spark, scratch):
+    _tree(scratch, "bid", "a", "1.csv", "timestamp,open,high,low,close,volume\nx,1,2,3,4,5\n")
+    _tree(scratch, "bid", "a", "short.csv", "timestamp,open,high,low,close\nx,1,2,3,4\n")
+    with pytest.raises(ValueError, match="short.csv"):
+        raw_csv.merge_raw_files(spark, scratch)
+
+
+def test_merge_of_no_files_is_empty(spark, scratch):
+    assert raw_csv.merge_raw_files(spark, scratch).collect() == []
