@@ -14,10 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barforge.functions.times import on_minute
-from barforge.operators import clean, grid
-from barforge.operators.ingest import PARSE_BAR_TIMES_SQL, with_parsed_time
+from barforge.operators.ingest import PARSE_BAR_TIMES_SQL, typed_lines, with_parsed_time
+from barforge.plans import upkeep
 from barforge.schema import BAR_EXTRACTS, SERIES
-from barforge.sources import deliverables as store
 
 KEYS = list(SERIES)
 
@@ -50,36 +49,29 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
 
 
 def stream_build_dataset(spark: SparkSession, lines: DataFrame, extract_files: DataFrame, root: str) -> DataFrame:
-    """Maintain the delivered dataset under ``{root}/dataset`` as line files arrive.
+    """Maintain the delivered dataset under ``root`` as line files arrive.
 
-    Each micro-batch stores its raw lines and quarantines its empty and bad time
-    text, then rebuilds only the series the batch touched, from all stored lines
-    of those series, and overwrites those series' folders. Late lines that start a
-    series earlier, fill a gap or replace a duplicate therefore revise exactly the
-    rows they affect. Returns the sink's content read back from storage.
+    Each micro-batch quarantines its empty and bad time text and brings the days that its
+    other lines change up to date, with all minutes filled from them. Late lines that start
+    a series earlier, fill a gap or replace a duplicate therefore revise exactly the days
+    they affect. A replayed batch replaces its own versions of those days. Returns the
+    dataset as stored.
     """
     root = root.rstrip("/")
-    line_store, quarantine, sink = f"{root}/lines", f"{root}/quarantine", f"{root}/dataset"
+    days = f"{root}/days"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
         parsed = with_parsed_time(batch)
         _write_batch(
             parsed.where(F.col("status") != "ok").select(
                 "file_id", "line_no", *KEYS, "time_text", F.col("status").alias("reason")
             ),
-            quarantine, batch_id,
+            f"{root}/quarantine", batch_id,
         )
-        # Stored lines are partitioned by source and pair, so the rebuild of the
-        # touched series reads only their folders (partition pruning on the semi-join).
-        _write_batch(batch, line_store, batch_id, by=("source", "pair"))
-        touched = batch.select(*KEYS).distinct()
-        stored = session.read.schema(BAR_EXTRACTS).parquet(line_store).select(*BAR_EXTRACTS.fieldNames()).join(touched, KEYS, "left_semi")
-        bars = grid.materialise(clean.keyed_clean_bars(stored, extract_files))
-        store.write_dataset(grid.build_dataset(bars), sink)
+        upkeep.update_days(batch.sparkSession, days, typed_lines(batch, extract_files, distinct=False), batch_id - 1, batch_id)
 
     _run(lines, handle, f"{root}/_checkpoint")
-    return store.read_dataset(spark, sink)
+    return upkeep.dataset(upkeep.points(spark, days))
 
 
 def stream_hourly_completeness(spark: SparkSession, lines: DataFrame, extract_files: DataFrame, root: str) -> DataFrame:
