@@ -20,9 +20,11 @@ from barforge.llm.common import stored, table
 
 TREES = 12
 SAMPLE = 20_000  # vectors that the trees are fitted on, at most
-LEAF = 24  # sampled vectors in a leaf, at most
-REACH = 1.2  # sampled vectors that a query's leaves must hold, over all trees, as a share of the sample
+LEAF = 320  # sampled vectors in a leaf, at most
+REACH = 1.0  # sampled vectors that a query's leaves must hold, over all trees, as a share of the sample
 SEED = 23
+SLICE = 512  # vectors compared at once
+GROUP = 50_000  # vectors or queries that one task holds of a leaf, about
 
 
 class Forest:
@@ -69,6 +71,9 @@ class Forest:
 
     def file(self, vectors: np.ndarray) -> np.ndarray:
         """The leaf of each vector in each tree."""
+        return np.concatenate([self._file(vectors[i : i + SLICE]) for i in range(0, max(1, len(vectors)), SLICE)])
+
+    def _file(self, vectors: np.ndarray) -> np.ndarray:
         sides = self._sides(self.extend(vectors)) > 0
         children = np.array(self.children).reshape(-1, 2)
         out = np.empty((len(vectors), len(self.roots)), np.int64)
@@ -82,6 +87,10 @@ class Forest:
     def search(self, vectors: np.ndarray, reach: float) -> Iterator[list[int]]:
         """For each query, leaves of all trees in the order of one queue, until they
         hold ``reach`` sampled vectors."""
+        for i in range(0, len(vectors), SLICE):
+            yield from self._search(vectors[i : i + SLICE], reach)
+
+    def _search(self, vectors: np.ndarray, reach: float) -> Iterator[list[int]]:
         length = np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-300)
         sides = self._sides(np.column_stack([vectors / length * self.longest, np.zeros(len(vectors))]))
         for side in sides:
@@ -137,8 +146,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 
     def probes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            found = list(forest.search(np.array(b.embedding.tolist()).reshape(-1, sizes["size"]), reach))
-            yield b.assign(leaf=found).explode("leaf").astype({"leaf": "int64"})[["leaf", "query", "embedding"]]
+            for i in range(0, len(b), SLICE):
+                part = b.iloc[i : i + SLICE]
+                found = list(forest.search(np.array(part.embedding.tolist()).reshape(-1, sizes["size"]), reach))
+                yield part.assign(leaf=found).explode("leaf").astype({"leaf": "int64"})[["leaf", "query", "embedding"]]
 
     def rank(wanted: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         """The best k + 1 vectors of one leaf for each query that reached it."""
@@ -146,19 +157,33 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
             return pd.DataFrame({"query": pd.Series(dtype="int64"), "ids": pd.Series(dtype=object), "score": pd.Series(dtype=float)})
         x = np.array(held.embedding.tolist())
         first = np.array([ids[0] for ids in held["ids"]])
-        scores = np.array(wanted.embedding.tolist()) @ x.T
-        best = [np.lexsort((first, -s))[: k + 1] for s in scores]
+        best, scores = [], []
+        for query in wanted.embedding:
+            score = (x * query).sum(axis=1)  # the same whatever else is in the leaf
+            # Ties at the last place stay in, so that the smallest ids win.
+            near = np.flatnonzero(score >= np.partition(score, -k - 1)[-k - 1]) if len(score) > k + 1 else np.arange(len(score))
+            best.append(near[np.lexsort((first[near], -score[near]))][: k + 1])
+            scores.append(score[best[-1]])
         return pd.DataFrame({
             "query": np.repeat(wanted["query"].to_numpy(), [len(b) for b in best]),
-            "ids": held["ids"].to_numpy()[np.concatenate(best)],
-            "score": np.concatenate([s[b] for s, b in zip(scores, best)]),
+            "ids": held["ids"].to_numpy()[np.concatenate(best)], "score": np.concatenate(scores),
         })
 
     asked = clean(queries).where(same).distinct()
     once = asked.groupBy("embedding").agg(F.min("vec_id").alias("query"))
     index = distinct.mapInPandas(members, "leaf long, embedding array<double>, ids array<long>")
     reached = once.mapInPandas(probes, "leaf long, query long, embedding array<double>")
-    hits = reached.groupBy("leaf").cogroup(index.groupBy("leaf")).applyInPandas(rank, "query long, ids array<long>, score double")
+    # A leaf grows with the table, and so do the queries that reach it. Both are dealt out to
+    # parts, and each part of the one meets each part of the other.
+    leaves = len(forest.leaf_sizes)
+    held, asking = (int(n // (leaves * GROUP)) + 1 for n in (TREES * distinct.count(), reach / LEAF * once.count()))
+
+    def deal(rows: DataFrame, key: Column, own: str, parts: int, other: str, others: int) -> DataFrame:
+        return rows.withColumn(own, F.pmod(F.xxhash64(key), F.lit(parts))).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
+
+    index = deal(index, F.col("ids")[0], "held", held, "asking", asking).groupBy("leaf", "held", "asking")
+    reached = deal(reached, F.col("query"), "asking", asking, "held", held).groupBy("leaf", "held", "asking")
+    hits = reached.cogroup(index).applyInPandas(rank, "query long, ids array<long>, score double")
     # Leaves of different trees hold the same vectors, so a vector can be found repeatedly.
     hits = hits.groupBy("query", F.col("ids")[0].alias("first")).agg(F.max("score").alias("score"), F.first("ids").alias("ids"))
     hits = hits.select("query", "score", F.explode("ids").alias("vec_id"))

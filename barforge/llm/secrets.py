@@ -77,11 +77,14 @@ def candidates(docs: DataFrame, words: frozenset[str] | None = None) -> DataFram
     return rows.mapInPandas(scan, "doc_id long, start long, secret string, before string, features array<double>")
 
 
-def train(findings: DataFrame) -> RandomForestClassificationModel:
+def train(findings: DataFrame) -> RandomForestClassificationModel | None:
     """Fit the forest on labelled findings (features, label 0 or 1), SAMPLE different ones at
-    most. Each label gets half of the sample, or more if the other has fewer."""
+    most. Each label gets half of the sample, or more if the other has fewer. Without
+    findings of both labels there is nothing to learn, and no forest."""
     different = stored(findings.where("label is not null").select("features", F.col("label").cast("double")).distinct(), "findings")
     sizes = {r["label"]: r["count"] for r in different.groupBy("label").count().collect()}
+    if len(sizes) < 2:
+        return None
     parts = [
         different.where(F.col("label") == label).orderBy(F.xxhash64("features")).limit(max(SAMPLE // 2, SAMPLE - sizes.get(1 - label, 0)))
         for label in (0, 1)
@@ -91,9 +94,12 @@ def train(findings: DataFrame) -> RandomForestClassificationModel:
     return forest.fit(chosen.select(array_to_vector("features").alias("vector"), "label"))
 
 
-def find_secrets(docs: DataFrame, model: RandomForestClassificationModel, least: float = 0.5, words: frozenset[str] | None = None) -> DataFrame:
+def find_secrets(docs: DataFrame, model: RandomForestClassificationModel | None, least: float = 0.5, words: frozenset[str] | None = None) -> DataFrame:
     """The candidates that the forest takes for secrets: doc_id, start, length, score and the
-    secret with all but its first four characters masked. ``words`` as in ``candidates``."""
+    secret with all but its first four characters masked. ``words`` as in ``candidates``.
+    Without a model there are none."""
+    if model is None:
+        return docs.sparkSession.createDataFrame([], "doc_id long, start long, length int, score double, masked string")
     judged = model.transform(candidates(docs, words).withColumn("vector", array_to_vector("features")))
     length = F.length("secret")
     masked = F.concat(F.substring("secret", 1, 4), F.repeat(F.lit("*"), length - 4))

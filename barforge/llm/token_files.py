@@ -34,10 +34,11 @@ SHARD_SCHEMA = (
 class WordwiseEncoder:
     """Encodes texts with a byte-level BPE tokenizer, each distinct word once.
 
-    Such a tokenizer splits before every single space between words and never merges
+    Such a tokenizer splits before every space that a word follows and never merges
     across that split, so the ids of a text are those of its pieces ``" word"`` in
-    a row. Texts with longer runs of spaces are encoded whole, and so are texts that hold
-    one of the tokenizer's added tokens, as white space before it is split differently.
+    a row. Texts in which white space of any kind follows a space are encoded whole, and so
+    are texts that hold one of the tokenizer's added tokens, as white space before it is
+    split differently.
     """
 
     def __init__(self, path: str):
@@ -48,13 +49,18 @@ class WordwiseEncoder:
         size = self._tokenizer.get_vocab_size()
         self.bits = max(1, (size - 1).bit_length())
         self._starts = np.array([(self._tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(size)])
-        self._known: dict[str, bytes] = {}
+        self._known: dict[str, bytes | None] = {}  # None for a piece that is no word
 
     def _plain(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
     def _learn(self, words: list[str]) -> None:
         """Encode new words in one text and cut its ids where a leading space begins."""
+        blank = [w for w in words if not w or w[0].isspace()]
+        self._known.update(dict.fromkeys(blank))
+        words = [w for w in words if w and not w[0].isspace()]
+        if not words:
+            return
         ids = self._plain(" " + " ".join(words))
         cuts = np.flatnonzero(self._starts[ids])
         if len(cuts) == len(words):
@@ -66,14 +72,17 @@ class WordwiseEncoder:
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""
         first, *rest = text.split(" ")
-        if "" in rest or any(token in text for token in self._added):
+        if any(token in text for token in self._added):
             return self._plain(text).tobytes()
         if new := set(rest).difference(self._known):
             if len(self._known) > KNOWN_WORDS:
                 self._known.clear()
                 new = set(rest)
             self._learn(sorted(new))
-        return (self._plain(first).tobytes() if first else b"") + b"".join(map(self._known.__getitem__, rest))
+        pieces = [*map(self._known.__getitem__, rest)]
+        if None in pieces:
+            return self._plain(text).tobytes()
+        return (self._plain(first).tobytes() if first else b"") + b"".join(pieces)
 
 
 _encoders: dict[str, WordwiseEncoder] = {}

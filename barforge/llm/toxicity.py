@@ -16,9 +16,10 @@ from itertools import product
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from barforge.llm.common import stored, table
 
@@ -28,14 +29,14 @@ LEAST_TOXIC = 4  # toxic documents that an entry must occur in
 PURITY = 0.9  # share of toxic documents among those that an entry occurs in
 EVIDENCE = 4  # entries wanted for each toxic document
 
-WORD = re.compile(r"[^\W\d_]+")
+WORD = re.compile(r"[^\W\d_]+n't\b|[^\W\d_]+")
 CLAUSE_END = re.compile(r"[.!?;:\n]+")
 
 # Closed word classes in the languages of the corpus (English, French, German, Spanish).
 CLASSES = {
     "threat": "kill hurt destroy burn tuer frapper töten schlagen matar golpear".split(),
     "target": "you your he she they him her them tu vous toi du ihr dich tú usted ustedes".split(),
-    "negation": "not never no isn't don't pas jamais nicht nie kein nunca jamás".split(),
+    "negation": "not never no isn't aren't wasn't don't doesn't didn't won't can't pas jamais nicht nie kein nunca jamás".split(),
     "report": "said says wrote writes called quoted dit écrit sagte schrieb dijo escribió".split(),
 }
 
@@ -94,7 +95,7 @@ class Grammar:
 
     def features(self, text: str | None) -> tuple[float, float, float]:
         """Summed price, dearest clause and number of different priced words of a text."""
-        text = (text or "").lower()
+        text = (text or "").lower().replace("\u2019", "'")
         weights = {w: x for w in set(WORD.findall(text)) if (x := self.weight(w))}
         if not weights:
             return 0.0, 0.0, 0.0
@@ -107,6 +108,9 @@ class Model(NamedTuple):
     curve: tuple[float, ...]  # bias, then one weight for each feature
 
 
+UNTRAINED = Model({}, (-2.0, 0.0, 0.0, 0.0))
+
+
 def _sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """At most SAMPLE labelled documents with different texts, chosen by a hash of their id."""
     once = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -161,32 +165,36 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
     """Learn lexicon and curve from labelled documents (labels: doc_id, toxic 0 or 1).
 
     Fits on at most SAMPLE documents. Without any toxic one among them the lexicon is
-    empty and only threats are priced.
+    empty and only threats are priced. Without any labelled document nothing is known to be
+    toxic, and every text gets the low score of UNTRAINED.
     """
     sample = stored(_sample(docs, labels), "toxicity_sample")
     lexicon = _lexicon(sample)
-    rows = _features(sample, lexicon).select("toxic", "features").toPandas()
+    rows = sample.select("toxic", _features(F.col("text"), lexicon).alias("features")).toPandas()
+    if rows.empty:
+        return UNTRAINED
     x = np.array(rows.features.tolist()).reshape(-1, 3)
     return Model(lexicon, _fit(x, rows.toxic.to_numpy(float)))
 
 
-def _features(docs: DataFrame, lexicon: dict[str, float]) -> DataFrame:
-    @F.pandas_udf("array<double>")
-    def features(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+def _features(text: Column, lexicon: dict[str, float]) -> Column:
+    @F.arrow_udf(ArrayType(DoubleType()))
+    def features(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         grammar = Grammar(lexicon)
-        for batch in texts:
-            yield pd.Series([grammar.features(t) for t in batch])
+        for batch in texts:  # one text after the other, so that a batch is held once
+            yield pa.array([grammar.features(t.as_py()) for t in batch], pa.list_(pa.float64()))
 
-    return docs.withColumn("features", features("text"))
+    return features(text)
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
     """Score every text from 0 to 1. Returns ``document`` (a struct of all input columns)
     and score. Null and empty texts get the score of a text without priced clauses."""
-    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"), F.col("text").cast("string").alias("text"))
+    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
     bias, *weights = model.curve
     total = sum((F.col("features")[i] * w for i, w in enumerate(weights)), F.lit(bias))
-    return _features(packed, model.lexicon).select("document", (1 / (1 + F.exp(-total))).alias("score"))
+    scored = packed.withColumn("features", _features(F.col("document.text").cast("string"), model.lexicon))
+    return scored.select("document", (1 / (1 + F.exp(-total))).alias("score"))
 
 
 def held_out_scores(spark: SparkSession, folder: str) -> DataFrame:

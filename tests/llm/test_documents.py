@@ -113,6 +113,7 @@ def test_grammar_prices_clauses():
     grammar = toxicity.Grammar({"blorf": 2.0})
     plain, aimed, denied, quoted = (grammar.features(t)[1] for t in ("a blorf", "you blorf", "not a blorf", "he wrote blorf"))
     assert denied < plain < aimed and quoted < aimed
+    assert grammar.features("You aren't a blorf")[1] == grammar.features("you aren\u2019t a blorf")[1] < aimed
 
 
 def test_empty_tables(spark):

@@ -30,6 +30,8 @@ def test_token_file_round_trip(spark, scratch):
     texts = {3: "It's one  two\n three ", 1: " lead\tÀ é", 2: None, 7: "", 5: "word " * 500 + " x \n y", 6: "don't  "}
     added = "end <|endoftext|> next", "in<|endoftext|>side a word", "<|endoftext|>", "two  <|endoftext|>  spaces", "line\n <|endoftext|>\n end", "next to all"
     texts |= dict(enumerate(added, 10))
+    blanks = "x \xa0 \xa0 y", "a \n \n b", "a\n \nb", "a \n b", "a\n b \t", "\u3000 a\u2003 b", " \xa0"
+    texts |= dict(enumerate(blanks, 20))
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     token_files.write_token_file(docs, f"{scratch}/tokens", path)
     start = 0
@@ -39,7 +41,7 @@ def test_token_file_round_trip(spark, scratch):
         start += len(ids)
 
 
-def test_nearest(spark):
+def test_nearest(spark, monkeypatch):
     x = np.random.default_rng(1).normal(size=(400, 8))
     rows = [(i, [float(c) for c in v]) for i, v in enumerate(x)]
     odd = [(900, None), (901, [0.0] * 8), (902, [float("nan")] * 8), (903, [None] * 8), (904, [1.0]), (905, rows[0][1])]
@@ -55,6 +57,14 @@ def test_nearest(spark):
         found += len(best & {r["vec_id"] for r in mine})
     assert found >= 0.9 * 100
     assert neighbours.nearest(vectors.limit(0), vectors, 5).count() == 0
+    monkeypatch.setattr(neighbours, "GROUP", 7)  # leaves and their queries in several parts
+    assert sorted(neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"), 5).collect()) == sorted(got)
+
+
+def test_ties_go_to_the_smaller_id(spark):
+    vectors = spark.createDataFrame([(i, [1.0, i % 2 / 4]) for i in range(9)], "vec_id long, embedding array<float>")
+    got = neighbours.nearest(vectors, vectors.where("vec_id = 1"), 5).orderBy("rank").collect()
+    assert [r["vec_id"] for r in got] == [3, 5, 7, 0, 2]
 
 
 def test_chats(spark):
@@ -90,6 +100,13 @@ def test_secrets(spark):
     assert all(set(r["masked"][4:]) == {"*"} for r in found)
 
 
+def test_nothing_is_a_secret_without_findings_of_both_labels(spark):
+    docs = spark.createDataFrame([(1, "0123456789abcdef0123")], "doc_id long, text string")
+    for rows in (docs.limit(0), docs):
+        findings = secrets.candidates(rows).selectExpr("*", "1 as label")
+        assert secrets.train(findings) is None and secrets.find_secrets(docs, None).count() == 0
+
+
 def test_only_known_words_cover_a_candidate(spark):
     """The key is made up for the test."""
     docs = spark.createDataFrame([(1, "a local network, address Translation"), (2, "NetworkAddressTranslation"), (3, "qzxkvjwpbnmtrlghdfs")], "doc_id long, text string")
