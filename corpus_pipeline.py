@@ -29,12 +29,14 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
     Documents without an id come last. Rows that share an id but not their text are
     different documents; rows that share both count as one.
     """
-    row = F.xxhash64("doc_id", "text")
-    groups = similarity.link_documents(docs.select(row.alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
-    ids = docs.select(row.alias("_row"), F.struct(F.col("doc_id").isNull(), "doc_id", row.alias("row")).alias("place"))
-    kept = groups.distinct().join(ids, "_row").groupBy("component_id").agg(F.min("place").alias("first"))
-    kept = kept.select(F.col("first.row").alias("_row"))
-    return docs.withColumn("_row", row).join(kept, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
+    row, name = F.xxhash64("doc_id", "text"), "row"
+    while name in [c.lower() for c in docs.columns]:
+        name = f"_{name}"
+    groups = similarity.link_documents(docs.select(row.alias("doc_id"), "text")).select(F.col("doc_id").alias(name), "component_id")
+    ids = docs.select(row.alias(name), F.struct(F.col("doc_id").isNull(), "doc_id", row.alias("row")).alias("place"))
+    kept = groups.distinct().join(ids, name).groupBy("component_id").agg(F.min("place").alias("first"))
+    kept = kept.select(F.col("first.row").alias(name))
+    return docs.withColumn(name, row).join(kept, name, "left_semi").dropDuplicates([name]).drop(name)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
