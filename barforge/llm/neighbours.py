@@ -20,8 +20,8 @@ from barforge.llm.common import stored, table
 
 TREES = 12
 SAMPLE = 20_000  # vectors that the trees are fitted on, at most
-LEAF = 320  # sampled vectors in a leaf, at most
-REACH = 1.0  # sampled vectors that a query's leaves must hold, over all trees, as a share of the sample
+LEAVES = 64  # leaves in a tree, about
+REACH = 1.2  # sampled vectors that a query's leaves must hold, over all trees, as a share of the sample
 SEED = 23
 SLICE = 512  # vectors compared at once
 GROUP = 50_000  # vectors or queries that one task holds of a leaf, about
@@ -31,7 +31,7 @@ class Forest:
     """Random-projection trees over vectors, extended by one component that makes all of
     them equally long, so that the largest inner product is the nearest vector."""
 
-    def __init__(self, sample: np.ndarray, longest: float, trees: int = TREES, leaf: int = LEAF, seed: int = SEED):
+    def __init__(self, sample: np.ndarray, longest: float, trees: int = TREES, leaf: int = 24, seed: int = SEED):
         self.longest, rng = longest, np.random.default_rng(seed)
         self.normals: list[np.ndarray] = []
         self.offsets: list[float] = []
@@ -136,7 +136,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     distinct = rows.where(same).groupBy("embedding", "vec_id").count().withColumn("place", F.row_number().over(order)).where(F.col("place") <= k + 1)
     distinct = stored(distinct.groupBy("embedding").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")), "distinct_vectors")
     sample = distinct.select("embedding").orderBy(F.xxhash64("embedding"), "embedding").limit(SAMPLE).toPandas()
-    forest = Forest(np.array(sample.embedding.tolist()), float(np.sqrt(sizes["longest"])))
+    leaf = max(8, len(sample) // LEAVES)
+    forest = Forest(np.array(sample.embedding.tolist()), float(np.sqrt(sizes["longest"])), leaf=leaf)
     reach = max(REACH * len(sample), TREES * 4 * k)
 
     def members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -176,10 +177,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     # A leaf grows with the table, and so do the queries that reach it. Both are dealt out to
     # parts, and each part of the one meets each part of the other.
     leaves = len(forest.leaf_sizes)
-    held, asking = (int(n // (leaves * GROUP)) + 1 for n in (TREES * distinct.count(), reach / LEAF * once.count()))
+    held, asking = (int(n // (leaves * GROUP)) + 1 for n in (TREES * distinct.count(), reach / leaf * once.count()))
 
     def deal(rows: DataFrame, key: Column, own: str, parts: int, other: str, others: int) -> DataFrame:
-        return rows.withColumn(own, F.pmod(F.xxhash64(key), F.lit(parts))).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
+        return rows.withColumn(own, F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
 
     index = deal(index, F.col("ids")[0], "held", held, "asking", asking).groupBy("leaf", "held", "asking")
     reached = deal(reached, F.col("query"), "asking", asking, "held", held).groupBy("leaf", "held", "asking")

@@ -57,8 +57,10 @@ def test_nearest(spark, monkeypatch):
         found += len(best & {r["vec_id"] for r in mine})
     assert found >= 0.9 * 100
     assert neighbours.nearest(vectors.limit(0), vectors, 5).count() == 0
-    monkeypatch.setattr(neighbours, "GROUP", 7)  # leaves and their queries in several parts
+    monkeypatch.setattr(neighbours, "GROUP", 7)  # leaves and their queries in several parts and tasks
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     assert sorted(neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"), 5).collect()) == sorted(got)
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
 def test_ties_go_to_the_smaller_id(spark):
