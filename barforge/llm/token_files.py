@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from barforge.session import fresh_folder
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 0
 SHARD_TOKENS = 1 << 20  # a shard closes with the document that reaches this many ids
-KNOWN_WORDS = 1_000_000  # encoded words that a worker remembers; then it starts anew
+KNOWN_WORDS = 400_000  # encoded words that a worker remembers; then it forgets the later half
 
 SHARD_SCHEMA = (
     "shard long, n_tokens long, doc_ids array<long>, lengths array<long>, planes array<binary>"
@@ -75,9 +76,9 @@ class WordwiseEncoder:
         if any(token in text for token in self._added):
             return self._plain(text).tobytes()
         if new := set(rest).difference(self._known):
-            if len(self._known) > KNOWN_WORDS:
-                self._known.clear()
-                new = set(rest)
+            if len(self._known) > KNOWN_WORDS:  # frequent words come early
+                self._known = dict(islice(self._known.items(), KNOWN_WORDS // 2))
+                new = set(rest).difference(self._known)
             self._learn(sorted(new))
         pieces = [*map(self._known.__getitem__, rest)]
         if None in pieces:
