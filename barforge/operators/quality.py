@@ -15,7 +15,7 @@ from barforge.functions.times import day_index, floor_div, from_micros, iso_utc,
 from barforge.operators.clean import CLEAN_BARS_SQL
 from barforge.operators.ingest import LINE_KEY, PARSE_BAR_TIMES_SQL, distinct_lines, with_parsed_time
 from barforge.operators.grid import ALIGNED_BARS_SQL, BUILD_DATASET_SQL, filled_points, on_grid, points_in_day, weekday_points
-from barforge.schema import DEFAULT_NOTE, HOUR_US, MINUTE_US, SERIES, VALUES
+from barforge.schema import DAY_US, DEFAULT_NOTE, HOUR_US, MINUTE_US, SERIES, VALUES
 
 KEYS = list(SERIES)
 
@@ -134,6 +134,19 @@ def hourly_missing_profile(bars: DataFrame) -> DataFrame:
     )
 
 
+def series_day_profile(bars: DataFrame) -> DataFrame:
+    """Per series and UTC weekday (0 for Monday), the earliest and latest time of day with a
+    real bar, the number of such bars and of days with one. Weekends are included, which
+    shows where sessions open and close against the weekday filter."""
+    real = on_grid(bars).where(F.col("open").isNotNull()).withColumn("time", F.col("t") - F.col("day") * DAY_US)
+    days = real.groupBy(*KEYS, "day").agg(F.min("time").alias("first"), F.max("time").alias("last"), F.count(F.lit(1)).alias("bars"))
+    clock = lambda us: F.date_format(from_micros(us), "HH:mm:ss")
+    return days.groupBy(*KEYS, F.pmod(F.col("day") + 3, F.lit(7)).cast("int").alias("weekday")).agg(
+        clock(F.min("first")).alias("first_time"), clock(F.max("last")).alias("last_time"),
+        F.sum("bars").alias("bars"), F.count(F.lit(1)).alias("days"),
+    )
+
+
 def weekend_bars_dropped(bars: DataFrame) -> DataFrame:
     """Per series: grid points on a UTC Saturday or Sunday, and real bars among them."""
     pts = filled_points(bars, fill="none", weekdays_only=False)
@@ -181,6 +194,13 @@ def ohlc_violations(clean: DataFrame) -> DataFrame:
     return clean.where(bad_price | (F.col("volume") < 0))
 
 
+# Session times from the points of a materialised grid.
+SERIES_DAY_PROFILE_SQL = f"""
+SELECT source, pair, side, CAST(isodow(t) - 1 AS INTEGER) AS weekday, strftime(min(t - date_trunc('day', t) + TIMESTAMP '2000-01-01'), '%H:%M:%S') AS first_time,
+       strftime(max(t - date_trunc('day', t) + TIMESTAMP '2000-01-01'), '%H:%M:%S') AS last_time, count(*) AS bars, count(DISTINCT t::DATE) AS days
+FROM (SELECT source, pair, side, make_timestamp(epoch_us(ts)) AS t FROM ({ALIGNED_BARS_SQL}) WHERE NOT missing_bar) GROUP BY ALL
+"""
+
 # What gap_summary returns, from a materialised grid.
 GAP_SUMMARY_SQL = f"""
 SELECT source, pair, side, min(ts) AS earliest, max(ts) AS latest, count(*) AS expected,

@@ -155,6 +155,11 @@ def hourly_missing_profile(spark: SparkSession, folder: str) -> DataFrame:
     return quality.hourly_missing_profile(_bars(load_landing(spark, folder)))
 
 
+def series_day_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per series and UTC weekday, when real bars begin and end."""
+    return quality.series_day_profile(_bars(load_landing(spark, folder)))
+
+
 def weekend_bars_dropped(spark: SparkSession, folder: str) -> DataFrame:
     """Real weekend bars that the weekday filter removes, per series."""
     return quality.weekend_bars_dropped(_bars(load_landing(spark, folder)))
