@@ -50,11 +50,6 @@ def parse_stripped(s: Column) -> Column:
     )
 
 
-def parse_utc(text: Column) -> Column:
-    """Parse landed time text (surrounding white space allowed) to a UTC timestamp."""
-    return parse_stripped(strip_ws(text))
-
-
 def stripped_status(text: Column, stripped: Column, ts: Column) -> Column:
     """'empty' for null or blank text, 'ok' when ``ts`` parsed, else 'bad'."""
     return (
@@ -64,11 +59,6 @@ def stripped_status(text: Column, stripped: Column, ts: Column) -> Column:
     )
 
 
-def parse_status(text: Column, ts: Column) -> Column:
-    """'empty' for null or blank text, 'ok' when ``ts`` parsed, else 'bad'."""
-    return stripped_status(text, strip_ws(text), ts)
-
-
 def _group(text: Column, pattern: str, idx: int) -> Column:
     return F.regexp_extract(text, pattern, idx)
 
@@ -129,11 +119,6 @@ def iso_utc(ts: Column) -> Column:
     return F.date_format(ts, ISO_UTC_PATTERN)
 
 
-def plain_utc(ts: Column) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` text of a timestamp; needs a UTC session."""
-    return F.date_format(ts, "yyyy-MM-dd HH:mm:ss")
-
-
 def nan_to_null(c: Column) -> Column:
     """NaN counts as missing: turn it into null so null-skipping logic sees it."""
     return F.nanvl(c, F.lit(None).cast("double"))

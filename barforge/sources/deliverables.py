@@ -6,8 +6,9 @@ Layout under a publish root, derived here and nowhere else::
 
 so all four artifacts of a series live under the series' own folder. Every
 write uses dynamic partition overwrite: a rerun replaces exactly the
-(series, artifact) folders it writes, whole and atomically at job commit, and
-leaves other series untouched.
+(series, artifact) folders it writes, each as a whole when the job commits, and
+leaves other series untouched. Folders are replaced one after the other, so a stop
+during the commit can leave some of them old; a rerun replaces them all.
 """
 
 from __future__ import annotations
