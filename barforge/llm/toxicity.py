@@ -1,11 +1,11 @@
 """Toxicity by a weighted finite-state grammar over the clauses of a text.
 
-Four small transducers read the word classes of a clause: one pays for insults and
-threats, one raises the price when a person is addressed, one lowers it after a
-negation, one lowers it inside reported speech. Their composition runs over each clause
-that holds an insult or threat; all other clauses cost nothing. The insults and their
-weights are learned from labelled documents, and a logistic curve turns a document's
-clause prices into a score.
+Five small transducers read the word classes of a clause. Two put a price on it: one for
+insults, one for threats, which cost more once their victim is named. Three change that
+price: it rises when a person is addressed, and falls after a negation and inside reported
+speech. Their composition runs over each clause that holds an insult or threat; all other
+clauses cost nothing. The insults and their weights are learned from labelled documents,
+and a logistic curve turns a document's clause prices into a score.
 """
 
 from __future__ import annotations
@@ -41,34 +41,45 @@ CLASSES = {
 }
 
 
+class Step(NamedTuple):
+    """An arc: the next state, what the word adds to the clause's price, for each unit of
+    the word's weight, and a factor on what the other parts add there."""
+
+    to: int
+    pay: float = 0.0
+    factor: float = 1.0
+
+
 class Transducer(NamedTuple):
-    """States from 0; ``arcs[state, word class]`` is (next state, factor on the price).
-    A class without an arc keeps the state and the price."""
+    """States from 0 and arcs by (state, word class). A class without an arc keeps the
+    state and the price."""
 
     states: int
-    arcs: dict[tuple[int, str], tuple[int, float]]
+    arcs: dict[tuple[int, str], Step]
 
 
-PRICE = ("insult", "threat")
-TARGET = Transducer(2, {(0, "target"): (1, 1.0), **{(1, p): (1, 1.5) for p in PRICE}})
-NEGATION = Transducer(2, {(0, "negation"): (1, 1.0), **{(1, p): (0, 0.5) for p in PRICE}})
-REPORT = Transducer(2, {(0, "report"): (1, 1.0), **{(1, p): (1, 0.5) for p in PRICE}})
+PRICED = ("insult", "threat")
+INSULT = Transducer(1, {(0, "insult"): Step(0, pay=1.0)})
+THREAT = Transducer(2, {(0, "threat"): Step(1, pay=1.0), (1, "threat"): Step(1, pay=1.0), (1, "target"): Step(0, pay=0.5)})
+TARGET = Transducer(2, {(0, "target"): Step(1), **{(1, p): Step(1, factor=1.5) for p in PRICED}})
+NEGATION = Transducer(2, {(0, "negation"): Step(1), **{(1, p): Step(0, factor=0.5) for p in PRICED}})
+REPORT = Transducer(2, {(0, "report"): Step(1), **{(1, p): Step(1, factor=0.5) for p in (*PRICED, "target")}})
 
 
 def compose(*parts: Transducer) -> Transducer:
-    """One transducer that walks all parts at once and multiplies their factors."""
+    """One transducer that walks all parts at once, adds what they pay and multiplies their factors."""
     classes = {c for part in parts for _, c in part.arcs}
-    sizes = [part.states for part in parts]
-    number = {states: i for i, states in enumerate(product(*map(range, sizes)))}
+    number = {states: i for i, states in enumerate(product(*(range(part.states) for part in parts)))}
     arcs = {}
     for states, i in number.items():
         for c in classes:
-            steps = [part.arcs.get((s, c), (s, 1.0)) for part, s in zip(parts, states)]
-            arcs[i, c] = number[tuple(s for s, _ in steps)], float(np.prod([f for _, f in steps]))
+            steps = [part.arcs.get((s, c), Step(s)) for part, s in zip(parts, states)]
+            factor = float(np.prod([step.factor for step in steps]))
+            arcs[i, c] = Step(number[tuple(step.to for step in steps)], sum(step.pay for step in steps) * factor)
     return Transducer(len(number), arcs)
 
 
-GRAMMAR = compose(TARGET, NEGATION, REPORT)
+GRAMMAR = compose(INSULT, THREAT, TARGET, NEGATION, REPORT)
 
 
 class Grammar:
@@ -87,20 +98,22 @@ class Grammar:
         """Price of one clause."""
         state, total = 0, 0.0
         for word in words:
-            kind = "insult" if word in weights and self.classes.get(word) != "threat" else self.classes.get(word)
+            kind = self.classes.get(word)
+            if word in weights and kind != "threat":
+                kind = "insult"
             if kind:
-                state, factor = GRAMMAR.arcs.get((state, kind), (state, 1.0))
-                total += factor * weights.get(word, 0.0)
+                state, pay, _ = GRAMMAR.arcs[state, kind]
+                total += pay * weights.get(word, 1.0)
         return total
 
     def features(self, text: str | None) -> tuple[float, float, float]:
-        """Summed price, dearest clause and number of different priced words of a text."""
+        """Summed price, dearest clause and number of priced clauses of a text."""
         text = (text or "").lower().replace("\u2019", "'")
         weights = {w: x for w in set(WORD.findall(text)) if (x := self.weight(w))}
         if not weights:
             return 0.0, 0.0, 0.0
         prices = [self.clause(words, weights) for c in CLAUSE_END.split(text) if not weights.keys().isdisjoint(words := WORD.findall(c))]
-        return float(np.log1p(sum(prices))), max(prices, default=0.0), float(len(weights))
+        return float(np.log1p(sum(prices))), max(prices, default=0.0), float(np.log1p(len(prices)))
 
 
 class Model(NamedTuple):
