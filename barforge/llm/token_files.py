@@ -25,7 +25,7 @@ from barforge.session import fresh_folder
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 0
 SHARD_TOKENS = 1 << 20  # a shard closes with the document that reaches this many ids
-KNOWN_WORDS = 400_000  # encoded words that a worker remembers; then it forgets the later half
+KNOWN_WORDS = 250_000  # encoded words that a worker remembers; then it forgets the later half
 
 SHARD_SCHEMA = (
     "shard long, n_tokens long, doc_ids array<long>, lengths array<long>, planes array<binary>"
@@ -53,7 +53,8 @@ class WordwiseEncoder:
         self._known: dict[str, bytes | None] = {}  # None for a piece that is no word
 
     def _plain(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        # The fast form leaves out the places of the ids in the text.
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def _learn(self, words: list[str]) -> None:
         """Encode new words in one text and cut its ids where a leading space begins."""
@@ -90,7 +91,9 @@ _encoders: dict[str, WordwiseEncoder] = {}
 
 
 def _encoder(path: str) -> WordwiseEncoder:
-    """One encoder for each worker process."""
+    """One encoder for each worker process. Spark runs a worker for each core, so the
+    tokenizer needs no threads of its own."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     if path not in _encoders:
         _encoders[path] = WordwiseEncoder(path)
     return _encoders[path]
