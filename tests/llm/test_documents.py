@@ -80,6 +80,33 @@ def test_lines(spark):
     assert got == {1: (0, rows[0][1]), 2: (1, "new words here"), 3: (0, None), 4: (2, ""), None: (1, "")}
 
 
+def test_lines_against_all_pairs(spark):
+    rng = random.Random(4)
+    seeds, texts = [[f"w{rng.randrange(300)}" for _ in range(n)] for n in (9, 12, 20, 21, 40, 400)], []
+    for _ in range(60):
+        made = []
+        for _ in range(4):
+            line = rng.choice(seeds)[:]
+            for _ in range(rng.randrange(4)):
+                line[rng.randrange(len(line))] = f"w{rng.randrange(300)}"
+            made.append(" ".join(line[: len(line) - rng.randrange(3)]))
+        texts.append("\n".join([*made, ""]))
+    rows = [(i, t, "a", "x") for i, t in enumerate(texts)]
+    want, seen = {}, []
+    for i, t, *_ in rows:
+        kept = []
+        for line in t.split("\n"):
+            words = set(line.split())
+            if not any(words and 100 * len(words & s) >= lines.PERCENT * len(words | s) for s in seen):
+                kept.append(line)
+            seen.append(words)
+        want[i] = "\n".join(kept)
+    docs = spark.createDataFrame([*rows, rows[5]], SCHEMA)  # a repeated row loses the same lines
+    got = lines.drop_repeated_lines(docs).select("doc_id", "text").collect()
+    assert len(got) == 61 and {r["doc_id"]: r["text"] for r in got} == want
+    assert 0 < sum(len(t.split("\n")) - 1 for t in want.values()) < 240
+
+
 def test_mix(spark):
     rng = random.Random(2)
     rows = [(i, _text(rng, rng.randrange(5, 40)), "abc"[min(i % 10, 2)] if i % 7 else None, "x") for i in range(3000)]
@@ -113,6 +140,10 @@ def test_grammar_prices_clauses():
     grammar = toxicity.Grammar({"blorf": 2.0})
     plain, aimed, denied, quoted = (grammar.features(t)[1] for t in ("a blorf", "you blorf", "not a blorf", "he wrote blorf"))
     assert denied < plain < aimed and quoted < aimed
+    threat, victim = (grammar.features(t)[1] for t in ("they burn wood", "they burn you"))
+    assert 0 < threat < victim
+    assert grammar.features("you and they said not")[1] == 0
+    assert grammar.features("a blorf. a wall. a blorf")[0] > grammar.features("a blorf. a wall")[0]
     assert grammar.features("You aren't a blorf")[1] == grammar.features("you aren\u2019t a blorf")[1] < aimed
 
 
