@@ -11,6 +11,7 @@ from barforge.session import fresh_folder
 
 # White space between words: space and the ASCII controls tab to carriage return.
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
+BATCH = 1000  # texts that a Python worker gets at once, at most
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -55,3 +56,11 @@ def spread(spark: SparkSession) -> int:
     even out over the tasks and messages between groups stay few. Follows the cluster's
     own setting."""
     return 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python workers at most BATCH at a time, so that long ones fit in memory.
+    Holds for the session from then on; a smaller setting of its own stays."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= BATCH:
+        spark.conf.set(setting, str(BATCH))

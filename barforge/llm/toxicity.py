@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from barforge.llm.common import stored, table
+from barforge.llm.common import small_batches, stored, table
 
 SAMPLE = 20_000  # labelled documents that the grammar is fitted on, at most
 STEMS = (4, 5, 6, 7, 8)  # lengths of word beginnings that may enter the lexicon beside whole words
@@ -181,6 +181,7 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
     empty and only threats are priced. Without any labelled document nothing is known to be
     toxic, and every text gets the low score of UNTRAINED.
     """
+    small_batches(docs.sparkSession)
     sample = stored(_sample(docs, labels), "toxicity_sample")
     lexicon = _lexicon(sample)
     rows = sample.select("toxic", _features(F.col("text"), lexicon).alias("features")).toPandas()
@@ -203,6 +204,7 @@ def _features(text: Column, lexicon: dict[str, float]) -> Column:
 def score(docs: DataFrame, model: Model) -> DataFrame:
     """Score every text from 0 to 1. Returns ``document`` (a struct of all input columns)
     and score. Null and empty texts get the score of a text without priced clauses."""
+    small_batches(docs.sparkSession)
     packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
     bias, *weights = model.curve
     total = sum((F.col("features")[i] * w for i, w in enumerate(weights)), F.lit(bias))
