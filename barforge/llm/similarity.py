@@ -1,11 +1,10 @@
 """N-gram Jaccard join: link documents whose sets of word shingles overlap enough.
 
-A T-occurrence search in the manner of DivideSkip, spread over the cluster. Documents
-that a set of n shingles can link with hold at least T = 0.75 n of them. Shingles are
-ordered by how many documents hold them; the inverted lists of the n - T + 1 rarest are
-short and are merged by a join, and whoever appears in none of them is out. The long
-lists of the other shingles are never merged: candidates are probed in them by binary
-search, and those that reach the required overlap are linked.
+Documents that a set of n shingles can link with hold at least T = 0.75 n of them.
+Shingles are ordered by how many documents hold them; the inverted lists of the n - T + 1
+rarest are short and are joined, and whoever appears in none of them is out. The long lists
+of the other shingles are never read: each candidate's whole set is compared with the
+other by binary search, and pairs that reach the required overlap are linked.
 
 Groups of near copies would make all their pairs candidates. So each inverted list is
 first tried against one of its documents, and lists are merged only between documents
