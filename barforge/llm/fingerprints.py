@@ -64,6 +64,9 @@ def close_pairs(prints: DataFrame) -> DataFrame:
     the square of their number, so there each one is filed under itself and the 64 numbers one
     bit away: two are at most two bits apart exactly if they meet under a number, and all
     that meet there are tied to the smallest.
+
+    Each fingerprint asks for 34 halves. Spark sizes such rows by the table they are made from,
+    so the join is told not to broadcast them: they would not fit in the driver.
     """
     own = F.col("fingerprint")
     first, second = F.shiftrightunsigned(own, 32), own.bitwiseAND(F.lit(0xFFFFFFFF))
@@ -78,7 +81,7 @@ def close_pairs(prints: DataFrame) -> DataFrame:
     sizes = filed.groupBy("half", "value").count()
     crowded = stored(sizes.where(F.col("count") > CROWD).select("half", "value"), "crowded_halves")
     sparse = filed.join(crowded, ["half", "value"], "left_anti").withColumnRenamed("fingerprint", "a")
-    pairs = sparse.join(asked, ["half", "value"]).select("a", own.alias("b"))
+    pairs = sparse.join(asked.hint("merge"), ["half", "value"]).select("a", own.alias("b"))
     pairs = pairs.where((F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= BITS))
     dense = asked.join(crowded, ["half", "value"], "left_semi").select("fingerprint").distinct()
     meeting = dense.select(own, F.explode(_flips(own, range(64))).alias("point"))

@@ -82,6 +82,12 @@ def test_close_pairs_link_what_is_close(spark, monkeypatch, crowd):
     assert reach == _reachable({n: n for n in numbers})
 
 
+def test_asked_halves_are_never_broadcast(spark):
+    """They are 34 times as many as the fingerprints, which Spark's estimate leaves out."""
+    plan = fingerprints.close_pairs(spark.range(1000).toDF("fingerprint"))._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin [half" in plan and "Inner, Build" not in plan
+
+
 def test_fingerprints_without_ids_or_rows(spark):
     assert fingerprints.group_by_fingerprint(spark.createDataFrame([], EMPTY)).collect() == []
     got = fingerprints.group_by_fingerprint(spark.createDataFrame([(None, "a b"), (None, "c"), (4, "c")], EMPTY)).collect()
