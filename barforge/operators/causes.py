@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barforge.functions.times import day_index, micros
+from barforge.functions.times import day_index, floor_div, micros
 from barforge.operators.clean import CLEAN_BARS_SQL
 from barforge.operators.grid import ALIGNED_BARS_SQL, expand_points, scanned_grid
 from barforge.schema import MINUTE_US, SERIES
+from barforge.session import deal
 
 KEYS = list(SERIES)
 
@@ -46,7 +47,9 @@ def gap_causes(bars: DataFrame, extract_files: DataFrame) -> DataFrame:
         *KEYS, "day", "minute", F.coalesce(within, F.lit(False)).alias("extracted"), F.lit(False).alias("bar")
     )
     present = bars.select(*KEYS, "day", _minute(F.col("t")).alias("minute"), F.lit(True).alias("extracted"), F.lit(True).alias("bar"))
-    rows = filled.unionByName(present).repartition("minute")
+    spans = bars.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("bars"), (F.max("t") - F.min("t")).alias("span"))
+    minutes = spans.agg(F.sum(F.col("bars") + floor_div(F.col("span"), MINUTE_US))).first()[0]  # no fewer than there are rows
+    rows = deal(filled.unionByName(present), minutes, "minute")
     for name, keys in (("own", KEYS), ("same_pair", ["pair"]), ("any", [])):
         rows = rows.withColumn(name, F.max("bar").over(Window.partitionBy("minute", *sorted(keys))))
     cause = (
