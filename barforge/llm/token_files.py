@@ -9,6 +9,7 @@ decoding the others (``WaveletMatrix``).
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from itertools import islice
 
@@ -25,7 +26,8 @@ from barforge.session import fresh_folder
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 0
 SHARD_TOKENS = 1 << 20  # a shard closes with the document that reaches this many ids
-KNOWN_WORDS = 250_000  # encoded words that a worker remembers; then it forgets the later half
+KNOWN_WORDS = 250_000  # encoded words that a task remembers; then it forgets the later half
+TEXTS = 250  # texts that are encoded together
 
 SHARD_SCHEMA = (
     "shard long, n_tokens long, doc_ids array<long>, lengths array<long>, planes array<binary>"
@@ -46,45 +48,45 @@ class WordwiseEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        added = [re.escape(token.content) for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._whole = re.compile("|".join([r" (?!\S)", *added]))  # texts that are not encoded word by word
         size = self._tokenizer.get_vocab_size()
         self.bits = max(1, (size - 1).bit_length())
         self._starts = np.array([(self._tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(size)])
-        self._known: dict[str, bytes | None] = {}  # None for a piece that is no word
+        self._known: dict[str, bytes] = {}
 
-    def _plain(self, text: str) -> np.ndarray:
+    def _plain(self, texts: list[str]) -> list[np.ndarray]:
         # The fast form leaves out the places of the ids in the text.
-        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words in one text and cut its ids where a leading space begins."""
-        blank = [w for w in words if not w or w[0].isspace()]
-        self._known.update(dict.fromkeys(blank))
-        words = [w for w in words if w and not w[0].isspace()]
-        if not words:
-            return
-        ids = self._plain(" " + " ".join(words))
-        cuts = np.flatnonzero(self._starts[ids])
+        return [np.array(e.ids, "<u4") for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _remember(self, words: list[str], ids: np.ndarray) -> None:
+        """Cut the ids of new words, encoded in one text, where a leading space begins."""
+        cuts = (4 * np.flatnonzero(self._starts[ids])).tolist()
         if len(cuts) == len(words):
-            data, ends = ids.tobytes(), [*(4 * cuts[1:]).tolist(), 4 * len(ids)]
-            self._known.update(zip(words, (data[a:b] for a, b in zip((4 * cuts).tolist(), ends))))
+            pieces = map(ids.tobytes().__getitem__, map(slice, cuts, [*cuts[1:], 4 * len(ids)]))
         else:
-            self._known.update((w, self._plain(" " + w).tobytes()) for w in words)
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a text as little-endian unsigned 32-bit integers."""
-        first, *rest = text.split(" ")
-        if any(token in text for token in self._added):
-            return self._plain(text).tobytes()
-        if new := set(rest).difference(self._known):
-            if len(self._known) > KNOWN_WORDS:  # frequent words come early
-                self._known = dict(islice(self._known.items(), KNOWN_WORDS // 2))
-                new = set(rest).difference(self._known)
-            self._learn(sorted(new))
-        pieces = [*map(self._known.__getitem__, rest)]
-        if None in pieces:
-            return self._plain(text).tobytes()
-        return (self._plain(first).tobytes() if first else b"") + b"".join(pieces)
+            pieces = (i.tobytes() for i in self._plain([" " + w for w in words]))
+        self._known.update(zip(words, pieces))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers. New words of all
+        texts are encoded together, which takes less time than text by text."""
+        if len(self._known) > KNOWN_WORDS:  # frequent words come early
+            self._known = dict(islice(self._known.items(), KNOWN_WORDS // 2))
+        firsts, rests = [], []
+        for text in texts:
+            first, *rest = [text] if self._whole.search(text) else text.split(" ")
+            firsts.append(first)
+            rests.append(rest)
+        new = [*set().union(*rests).difference(self._known)]
+        ids, *starts = self._plain(["".join([" " + w for w in new]), *firsts])
+        self._remember(new, ids)
+        return [start.tobytes() + b"".join(map(self._known.__getitem__, rest)) for start, rest in zip(starts, rests)]
+
+    def forget(self) -> None:
+        """Give back the memory of the words. Workers live on after a task and take part in
+        other work, which needs that memory."""
+        self._known = {}
 
 
 _encoders: dict[str, WordwiseEncoder] = {}
@@ -129,14 +131,17 @@ def write_token_file(docs: DataFrame, path: str, tokenizer: str, keep_order: boo
         ids: list[int | None] = []
         parts: list[bytes] = []
         held = 0
-        for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+        some = (batch.slice(at, TEXTS) for batch in batches for at in range(0, batch.num_rows, TEXTS))
+        for rows in some:
+            texts = [text or "" for text in rows["text"].to_pylist()]
+            for doc_id, encoded in zip(rows["doc_id"].to_pylist(), encoder.encode(texts)):
                 ids.append(doc_id)
-                parts.append(encoder.encode(text.as_py() or "") + end)
+                parts.append(encoded + end)
                 held += len(parts[-1]) // 4
                 if held >= SHARD_TOKENS:
                     yield _shard(number, ids, parts, encoder.bits)
                     ids, parts, held, number = [], [], 0, number + 1
+        encoder.forget()
         if ids:
             yield _shard(number, ids, parts, encoder.bits)
 

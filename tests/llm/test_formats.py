@@ -41,6 +41,18 @@ def test_token_file_round_trip(spark, scratch):
         start += len(ids)
 
 
+def test_new_words_are_encoded_together_and_forgotten():
+    encoder = token_files.WordwiseEncoder(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE))
+    texts = ["one two  three", "", "Two one", "four two one", "a b"]
+    calls, plain = [], encoder._plain
+    want = [plain([text])[0].tobytes() for text in texts]
+    encoder._plain = lambda some: calls.append(some) or plain(some)
+    assert encoder.encode(texts) == want and len(calls) == 1
+    assert encoder._known.keys() == {"one", "two", "b"}
+    encoder.forget()
+    assert not encoder._known and encoder.encode(texts) == want
+
+
 def test_nearest(spark, monkeypatch):
     x = np.random.default_rng(1).normal(size=(400, 8))
     rows = [(i, [float(c) for c in v]) for i, v in enumerate(x)]
