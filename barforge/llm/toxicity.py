@@ -132,6 +132,15 @@ def _sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return rows.groupBy("text").agg(F.max("toxic").alias("toxic"), F.min("doc_id").alias("doc_id"))
 
 
+def _entries(text: str) -> Column:
+    """The different words of a text and their beginnings, as the lexicon writes them."""
+    def forms(word: Column) -> Column:
+        return F.array(word, *[F.when(F.length(word) > n, F.concat(F.substring(word, 1, n), F.lit("*"))) for n in STEMS])
+
+    words = F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"(\p{L}+)")))
+    return F.array_distinct(F.array_compact(F.flatten(F.transform(words, forms))))
+
+
 def _lexicon(sample: DataFrame) -> dict[str, float]:
     """Words and beginnings that nearly only toxic documents hold.
 
@@ -139,14 +148,14 @@ def _lexicon(sample: DataFrame) -> dict[str, float]:
     EVIDENCE entries, so that words of a few copied texts add nothing once the common
     insults are in.
     """
-    word = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)")))
-    rows = sample.select("doc_id", "toxic", F.explode(word).alias("word"))
-    stems = [F.when(F.length("word") > n, F.concat(F.substring("word", 1, n), F.lit("*"))) for n in STEMS]
-    rows = rows.select("doc_id", "toxic", F.explode(F.array("word", *stems)).alias("entry")).where("entry is not null")
-    rates = rows.groupBy("entry").agg(
-        F.countDistinct(F.when(F.col("toxic") == 1, F.col("doc_id"))).alias("bad"), F.countDistinct("doc_id").alias("all")
-    ).where((F.col("bad") >= LEAST_TOXIC) & (F.col("bad") >= PURITY * F.col("all")))
-    found = rows.where("toxic = 1").join(rates, "entry").select("entry", "bad", "all", "doc_id").distinct().toPandas()
+    # Rows that share an id are one document here. A space keeps the words of its texts apart.
+    texts = [F.concat_ws(" ", F.collect_list(text)) for text in ("text", F.when(F.col("toxic") == 1, F.col("text")))]
+    docs = stored(sample.groupBy("doc_id").agg(texts[0].alias("text"), texts[1].alias("toxic_text")), "toxicity_texts")
+    toxic = docs.select("doc_id", F.explode(_entries("toxic_text")).alias("entry"))
+    bad = stored(toxic.groupBy("entry").agg(F.count("*").alias("bad")).where(F.col("bad") >= LEAST_TOXIC), "toxic_entries")
+    # Only those few are counted in all documents.
+    rates = docs.select(F.explode(_entries("text")).alias("entry")).join(bad, "entry").groupBy("entry", "bad").agg(F.count("*").alias("all"))
+    found = toxic.join(rates.where(F.col("bad") >= PURITY * F.col("all")), "entry").select("entry", "bad", "all", "doc_id").toPandas()
     holders = {e: set(g) for e, g in found.groupby("entry").doc_id}
     rate = found.drop_duplicates("entry").set_index("entry")
     short, lexicon = dict.fromkeys(found.doc_id, EVIDENCE), {}

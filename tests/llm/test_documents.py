@@ -3,6 +3,7 @@ nulls, blanks, repeated rows and a column whose name the operators use themselve
 
 from __future__ import annotations
 
+import math
 import random
 from collections import defaultdict
 
@@ -152,3 +153,14 @@ def test_empty_tables(spark):
     assert repeats.remove_repeats(none).count() == similarity.link_documents(none).count() == 0
     assert decontaminate.find_leaks(none, spark.createDataFrame([], "item_id long, text string")).count() == 0
     assert mixing.plan_mix(none).count() == lines.drop_repeated_lines(none).count() == 0
+
+
+def test_toxic_words_are_counted_by_document(spark):
+    # Made-up texts; rows with the same id are one document.
+    rows = [(i, f"du vollpfosten{i % 2} Vollpfosten{i % 2}", 1) for i in range(8)]
+    rows += [(0, "du vollpfosten1", 1), (9, "du guter", 0), (10, "du", 0)]
+    sample = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    found = toxicity._lexicon(sample)
+    assert found["voll*"] == pytest.approx(math.log(8.5 / 0.5)) and "du" not in found
+    entries = [row[0] for row in sample.where("doc_id = 9").select(toxicity._entries("text")).collect()]
+    assert entries == [["du", "guter", "gute*"]]
