@@ -15,6 +15,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,8 +27,8 @@ from barforge.session import fresh_folder
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 0
 SHARD_TOKENS = 1 << 20  # a shard closes with the document that reaches this many ids
-KNOWN_WORDS = 250_000  # encoded words that a task remembers; then it forgets the later half
-TEXTS = 250  # texts that are encoded together
+KNOWN_WORDS = 400_000  # encoded words that a task remembers; then it forgets the later half
+TEXTS = 500  # texts that are encoded together
 
 SHARD_SCHEMA = (
     "shard long, n_tokens long, doc_ids array<long>, lengths array<long>, planes array<binary>"
@@ -49,7 +50,7 @@ class WordwiseEncoder:
 
         self._tokenizer = Tokenizer.from_file(path)
         added = [re.escape(token.content) for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._whole = re.compile("|".join([r" (?!\S)", *added]))  # texts that are not encoded word by word
+        self._whole = "|".join([r" ([\s\v\x1C-\x1F\x{85}\pZ]|$)", *added])  # texts that are not encoded word by word
         size = self._tokenizer.get_vocab_size()
         self.bits = max(1, (size - 1).bit_length())
         self._starts = np.array([(self._tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(size)])
@@ -73,15 +74,27 @@ class WordwiseEncoder:
         texts are encoded together, which takes less time than text by text."""
         if len(self._known) > KNOWN_WORDS:  # frequent words come early
             self._known = dict(islice(self._known.items(), KNOWN_WORDS // 2))
-        firsts, rests = [], []
-        for text in texts:
-            first, *rest = [text] if self._whole.search(text) else text.split(" ")
-            firsts.append(first)
-            rests.append(rest)
-        new = [*set().union(*rests).difference(self._known)]
+        column = pa.array(texts, pa.large_string())
+        whole = pc.match_substring_regex(column, self._whole)
+        split = pc.split_pattern(pc.if_else(whole, "", column), " ")
+        firsts = pc.if_else(whole, column, pc.list_element(split, 0)).to_pylist()
+        ends = split.offsets.to_numpy()
+        later = np.ones(ends[-1], bool)  # pieces with a leading space
+        later[ends[:-1]] = False
+        words = split.values.filter(later).dictionary_encode()
+        different = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = [w for w in different if w not in self._known]
         ids, *starts = self._plain(["".join([" " + w for w in new]), *firsts])
         self._remember(new, ids)
-        return [start.tobytes() + b"".join(map(self._known.__getitem__, rest)) for start, rest in zip(starts, rests)]
+
+        # One entry for each different word and each first piece, taken in the order of the texts.
+        order = np.empty(len(later), np.int64)
+        order[later] = words.indices.to_numpy()
+        order[~later] = np.arange(len(starts)) + len(different)
+        pieces = [*map(self._known.__getitem__, different), *(start.tobytes() for start in starts)]
+        _, places, data = pa.array(pieces, pa.large_binary()).take(pa.array(order)).buffers()
+        cuts = np.frombuffer(places, np.int64)[ends].tolist()
+        return [data[a:b].to_pybytes() for a, b in zip(cuts, cuts[1:])]
 
     def forget(self) -> None:
         """Give back the memory of the words. Workers live on after a task and take part in

@@ -27,7 +27,7 @@ class WaveletMatrix:
         for shift in range(bits - 1, -1, -1):
             ones = (row & row.dtype.type(1 << shift)) != 0
             planes.append(np.packbits(ones).tobytes())
-            row = np.concatenate([row[~ones], row[ones]])
+            row = np.concatenate([row.compress(~ones), row.compress(ones)])  # faster than by index here
         return cls(len(tokens), planes)
 
     def tokens(self) -> np.ndarray:

@@ -53,6 +53,19 @@ def test_new_words_are_encoded_together_and_forgotten():
     assert not encoder._known and encoder.encode(texts) == want
 
 
+def test_repeated_words_are_looked_up_once():
+    class Counted(dict):
+        def __getitem__(self, word):
+            looked_up.append(word)
+            return super().__getitem__(word)
+
+    encoder, looked_up = token_files.WordwiseEncoder(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE)), []
+    encoder._known = Counted()
+    texts = ["a b b c b", "", "b c c", "c"]
+    assert encoder.encode(texts) == [ids.tobytes() for ids in encoder._plain(texts)]
+    assert sorted(looked_up) == ["b", "c"]
+
+
 def test_nearest(spark, monkeypatch):
     x = np.random.default_rng(1).normal(size=(400, 8))
     rows = [(i, [float(c) for c in v]) for i, v in enumerate(x)]
