@@ -108,6 +108,17 @@ def test_lines_against_all_pairs(spark):
     assert 0 < sum(len(t.split("\n")) - 1 for t in want.values()) < 240
 
 
+def test_copied_lines_are_stored_as_places_only(spark, monkeypatch):
+    tables, keep = {}, lines.stored
+    monkeypatch.setattr(lines, "stored", lambda df, name: tables.setdefault(name, keep(df, name)))
+    rows = [(i, f"one line that many documents hold\nw{i} alone") for i in range(6)]
+    docs = spark.createDataFrame([*rows, rows[0]], "doc_id long, text string")
+    assert lines.repeated_lines(docs).count() == 5
+    assert "first_lines" not in tables
+    found = [(r["copy"], r["prefix"] is None) for r in tables["line_keys"].collect()]
+    assert sorted(found) == [(False, False)] * 7 + [(True, True)] * 5
+
+
 def test_mix(spark):
     rng = random.Random(2)
     rows = [(i, _text(rng, rng.randrange(5, 40)), "abc"[min(i % 10, 2)] if i % 7 else None, "x") for i in range(3000)]
